@@ -1,0 +1,23 @@
+"""DuckDB reference SQL for queries whose result SQL can state.
+
+Each ``*.sql`` file in ``gearwatch/sql/`` is named after the query it
+describes and reads the input tables as views of the same names.  Tests
+compare the Spark jobs with these.
+"""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def load(name: str) -> str:
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
+def all_queries() -> dict[str, str]:
+    if not os.path.isdir(SQL_DIR):
+        return {}
+    return {f[:-4]: load(f[:-4]) for f in sorted(os.listdir(SQL_DIR)) if f.endswith(".sql")}
