@@ -43,7 +43,7 @@ EWMA_SCHEMA = ("event_id string, asset_id string, metric_name string, event_ts b
                "n bigint, prior_mean double, prior_var double, ewma_mean double, ewma_var double")
 
 _SUMMARY_SCHEMA = ("pid int, rows bigint, first_key string, last_key string, single_run boolean, "
-                   "last_count bigint, last_mean double, last_var double, last_tail array<double>")
+                   "last_count bigint, last_n bigint, last_mean double, last_var double, last_tail array<double>")
 
 
 def converge_rows(alpha: float = ALPHA, beta: float = BETA) -> int:
@@ -62,8 +62,11 @@ def _series_key(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
     return out.to_numpy()
 
 
-def _run_series(values: np.ndarray, n0: int, m: float, v: float, alpha: float, beta: float):
-    """Continue one series over ``values`` from state (n0, m, v); returns per-row arrays and the end state."""
+def _run_series(values: np.ndarray, n0: int, m: float, v: float, alpha: float, beta: float, init=None):
+    """Continue one series over ``values`` from state (n0, m, v); returns per-row arrays and the end state.
+
+    ``init`` optionally marks rows that carry a saved state ``(n, m, v)``
+    instead of a reading: such a row resets the state and is not a reading."""
     size = len(values)
     n_out = np.empty(size, dtype=np.int64)
     pm = np.full(size, np.nan)
@@ -74,6 +77,12 @@ def _run_series(values: np.ndarray, n0: int, m: float, v: float, alpha: float, b
     b1 = 1.0 - beta
     n = n0
     for i in range(size):
+        if init is not None and init[0][i]:
+            n, m, v = int(init[1][i]), float(init[2][i]), float(init[3][i])
+            n_out[i] = -1
+            em[i] = m
+            ev[i] = v
+            continue
         x = values[i]
         n += 1
         if n == 1:
@@ -90,6 +99,13 @@ def _run_series(values: np.ndarray, n0: int, m: float, v: float, alpha: float, b
     return n_out, pm, pv, em, ev, (n, m, v)
 
 
+def _init_arrays(pdf: pd.DataFrame):
+    if "_init" not in pdf.columns:
+        return None
+    return (pdf["_init"].fillna(False).to_numpy(dtype=bool), pdf["_n0"].fillna(0).to_numpy(dtype=np.int64),
+            pdf["_m0"].fillna(0.0).to_numpy(dtype=float), pdf["_v0"].fillna(0.0).to_numpy(dtype=float))
+
+
 def _with_pid(ranged: DataFrame) -> DataFrame:
     return ranged.withColumn("_pid", F.spark_partition_id())
 
@@ -110,6 +126,7 @@ def _summaries(keys: list[str], alpha: float, beta: float, window_rows: int):
             pid = int(pdf["_pid"].iloc[0])
             skeys = _series_key(pdf, keys)
             vals = pdf["value"].to_numpy(dtype=float)
+            init = _init_arrays(pdf)
             start = 0
             size = len(vals)
             while start < size:
@@ -124,18 +141,22 @@ def _summaries(keys: list[str], alpha: float, beta: float, window_rows: int):
                     last_key = key
                     count, n, m, v, tail = 0, 0, 0.0, 0.0, []
                 chunk = vals[start:stop]
-                *_, (n, m, v) = _run_series(chunk, n, m, v, alpha, beta)
-                count += len(chunk)
-                if count <= window_rows:
+                part = None if init is None else tuple(a[start:stop] for a in init)
+                *_, (n, m, v) = _run_series(chunk, n, m, v, alpha, beta, part)
+                readings = len(chunk) if part is None else int((~part[0]).sum())
+                count += readings
+                if count <= window_rows and (part is None or not part[0].any()):
                     tail.extend(chunk.tolist())
                 else:
                     tail = []
+                    if count <= window_rows:
+                        count = window_rows + 1 + count
                 rows += len(chunk)
                 start = stop
         if pid is None:
             return
         yield pd.DataFrame({"pid": [pid], "rows": [rows], "first_key": [first_key], "last_key": [last_key],
-                            "single_run": [runs == 1], "last_count": [count], "last_mean": [m],
+                            "single_run": [runs == 1], "last_count": [count], "last_n": [n], "last_mean": [m],
                             "last_var": [v], "last_tail": [tail if count <= window_rows else None]})
     return summarize
 
@@ -150,13 +171,13 @@ def _chain(summaries: list, alpha: float, beta: float, window_rows: int) -> dict
             incoming[s["pid"]] = enter[1:]
         if s["single_run"] and enter is not None:
             n_end = enter[1] + s["last_count"]
-            if s["last_count"] <= window_rows:
+            if s["last_count"] <= window_rows and s["last_tail"] is not None:
                 *_, (n_end, m_end, v_end) = _run_series(np.asarray(s["last_tail"], dtype=float), enter[1],
                                                         enter[2], enter[3], alpha, beta)
             else:
                 m_end, v_end = s["last_mean"], s["last_var"]
         else:
-            n_end, m_end, v_end = s["last_count"], s["last_mean"], s["last_var"]
+            n_end, m_end, v_end = s["last_n"], s["last_mean"], s["last_var"]
         carry = (s["last_key"], n_end, m_end, v_end)
     return incoming
 
@@ -171,6 +192,7 @@ def _scanner(keys: list[str], alpha: float, beta: float, incoming: dict):
                 continue
             skeys = _series_key(pdf, keys)
             vals = pdf["value"].to_numpy(dtype=float)
+            init = _init_arrays(pdf)
             size = len(vals)
             parts = []
             start = 0
@@ -186,7 +208,8 @@ def _scanner(keys: list[str], alpha: float, beta: float, incoming: dict):
                         n, m, v = 0, 0.0, 0.0
                     last_key = key
                 first = False
-                n_out, pm, pv, em, ev, (n, m, v) = _run_series(vals[start:stop], n, m, v, alpha, beta)
+                part = None if init is None else tuple(a[start:stop] for a in init)
+                n_out, pm, pv, em, ev, (n, m, v) = _run_series(vals[start:stop], n, m, v, alpha, beta, part)
                 parts.append((start, stop, n_out, pm, pv, em, ev))
                 start = stop
             out = pd.DataFrame({
@@ -198,15 +221,18 @@ def _scanner(keys: list[str], alpha: float, beta: float, incoming: dict):
                 "ewma_mean": np.concatenate([p[5] for p in parts]),
                 "ewma_var": np.concatenate([p[6] for p in parts]),
             })
-            out.loc[out["n"] == 1, ["prior_mean", "prior_var"]] = np.nan
-            yield out
+            yield out[out["n"] > 0]
     return scan
 
 
 def ewma(enriched: DataFrame, alpha: float = ALPHA, beta: float = BETA,
-         keys: tuple = ("asset_id", "metric_name"), partitions: int | None = None) -> DataFrame:
+         keys: tuple = ("asset_id", "metric_name"), partitions: int | None = None,
+         initial: DataFrame | None = None) -> DataFrame:
     """Running EWMA mean and variance per series: one row per reading with its position ``n``,
-    the state before (``prior_*``, null for the first row) and after (``ewma_*``)."""
+    the state before (``prior_*``, null for the first row) and after (``ewma_*``).
+
+    ``initial`` (columns of ``ewma_final_state``) resumes series from a saved
+    state: its rows enter the sort ahead of the series' readings."""
     spark = enriched.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
@@ -214,6 +240,15 @@ def ewma(enriched: DataFrame, alpha: float = ALPHA, beta: float = BETA,
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*keys, "event_ts", "seq"]
     base = enriched.select("event_id", "asset_id", "metric_name", "event_ts", "seq", "value")
+    if initial is not None:
+        first_ts = F.lit(-(1 << 63)).cast("bigint")
+        base = (base.select("*", F.lit(False).alias("_init"), F.lit(None).cast("bigint").alias("_n0"),
+                            F.lit(None).cast("double").alias("_m0"), F.lit(None).cast("double").alias("_v0"))
+                .unionByName(initial.select(
+                    F.lit(None).cast("string").alias("event_id"), "asset_id", "metric_name",
+                    first_ts.alias("event_ts"), F.lit(None).cast("bigint").alias("seq"),
+                    F.lit(None).cast("double").alias("value"), F.lit(True).alias("_init"),
+                    F.col("n").alias("_n0"), F.col("mean").alias("_m0"), F.col("var").alias("_v0"))))
     ranged = base.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     window_rows = converge_rows(alpha, beta)
     tagged = _with_pid(ranged)

@@ -124,7 +124,7 @@ def clean_readings(messages: DataFrame, max_skew_ms: int = MAX_SKEW_MS) -> DataF
 
 
 def route_late_events(readings: DataFrame, delay_ms: int = LATE_DELAY_MS, key: str = "asset_id",
-                      chunks: int = 512) -> DataFrame:
+                      chunks: int = 512, prior: DataFrame | None = None) -> DataFrame:
     """Flag rows behind their own device's watermark: ``event_ts`` below the largest
     ``event_ts`` of the same device's earlier arrivals minus ``delay_ms``.
 
@@ -133,7 +133,9 @@ def route_late_events(readings: DataFrame, delay_ms: int = LATE_DELAY_MS, key: s
     equal ranges of ``seq``; a window inside each (device, range) gives the
     local running maximum, and a running maximum over the small per-range
     summary table carries in what came before.  Only the two ``seq`` bounds
-    reach the driver."""
+    reach the driver.  ``prior`` (``key``, ``max_event_ts``) carries in each
+    device's largest time from earlier input, as a stream does between
+    micro-batches."""
     bounds = readings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     lo = bounds["lo"] if bounds["lo"] is not None else 0
     hi = bounds["hi"] if bounds["hi"] is not None else 0
@@ -144,6 +146,9 @@ def route_late_events(readings: DataFrame, delay_ms: int = LATE_DELAY_MS, key: s
     chunk_max = chunked.groupBy(key, "_chunk").agg(F.max("event_ts").alias("_chunk_max"))
     earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunk_max.select(key, "_chunk", F.max("_chunk_max").over(earlier).alias("_carry"))
+    if prior is not None:
+        carried = (carried.join(prior.select(key, F.col("max_event_ts").alias("_prior")), key, "left")
+                   .select(key, "_chunk", F.greatest("_carry", "_prior").alias("_carry")))
     joined = local.join(carried, [key, "_chunk"], "left")
     prev_max = F.greatest(F.col("_local_prev"), F.col("_carry"))
     late = F.coalesce(F.col("event_ts") < prev_max - F.lit(delay_ms), F.lit(False))

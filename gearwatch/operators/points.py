@@ -26,7 +26,7 @@ def tag_map(tags: dict[str, Column], allowed=ALLOWED_TAGS) -> Column:
     return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
 
 
-def to_points(enriched: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
+def to_points(enriched: DataFrame, measurement: str = MEASUREMENT, keep_seq: bool = False) -> DataFrame:
     """One point per distinct (measurement, tags, time); the reading with the largest seq wins,
     as a later write to the same series and time overwrites the earlier one."""
     tag_cols = {"site_id": F.col("site_id").cast("string"), "asset_id": F.col("asset_id"),
@@ -36,10 +36,11 @@ def to_points(enriched: DataFrame, measurement: str = MEASUREMENT) -> DataFrame:
     rows = enriched.select(*[v.alias(f"_t_{k}") for k, v in tag_cols.items()], F.col("event_ts").alias("time"),
                            "seq", "event_id", fields.alias("fields"))
     group = [f"_t_{k}" for k in tag_cols] + ["time"]
-    winner = rows.groupBy(*group).agg(F.max_by(F.struct("event_id", "fields"), F.col("seq")).alias("_w"))
-    return winner.select(F.col("_w.event_id").alias("event_id"), F.lit(measurement).alias("measurement"),
-                         tag_map({k: F.col(f"_t_{k}") for k in tag_cols}).alias("tags"),
-                         F.col("_w.fields").alias("fields"), "time")
+    winner = rows.groupBy(*group).agg(F.max_by(F.struct("event_id", "fields", "seq"), F.col("seq")).alias("_w"))
+    out = winner.select(F.col("_w.event_id").alias("event_id"), F.lit(measurement).alias("measurement"),
+                        tag_map({k: F.col(f"_t_{k}") for k in tag_cols}).alias("tags"),
+                        F.col("_w.fields").alias("fields"), "time", F.col("_w.seq").alias("_seq"))
+    return out if keep_seq else out.drop("_seq")
 
 
 def _escape_tag(text: Column) -> Column:

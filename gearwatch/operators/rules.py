@@ -30,17 +30,11 @@ def threshold_breaches(enriched: DataFrame) -> DataFrame:
         F.col("event_ts").alias("timestamp"), "seq")
 
 
-def detect_sequence(breaches: DataFrame, within_ms: int = SEQUENCE_WITHIN_MS,
-                    first_rule: str = VIBRATION_RULE, then_rule: str = TEMPERATURE_RULE) -> DataFrame:
-    """Pair each ``first_rule`` breach with the first later ``then_rule`` breach of the same
-    asset, in (timestamp, seq) order, when it comes less than ``within_ms`` later.
-
-    Exact without a per-asset window or an all-pairs join: time is cut into
-    buckets of ``within_ms``; every ``then_rule`` breach is also copied into the
-    bucket before its own.  A start in bucket b then finds, in its own
-    (asset, bucket) window, every candidate that can lie within reach (buckets
-    b and b+1).  Windows are bounded by time, so a busy asset is spread over
-    many tasks."""
+def sequence_candidates(breaches: DataFrame, within_ms: int = SEQUENCE_WITHIN_MS,
+                        first_rule: str = VIBRATION_RULE, then_rule: str = TEMPERATURE_RULE) -> DataFrame:
+    """Every ``first_rule`` breach with ``_next``: the first later ``then_rule`` breach of the
+    same asset if it lies within reach (null when none does), plus the start's own
+    ``_start_id``, ``asset_id``, ``timestamp`` and ``seq``."""
     starts = breaches.where(F.col("rule_id") == first_rule)
     thens = breaches.where(F.col("rule_id") == then_rule)
     bucket = F.floor(F.col("timestamp") / F.lit(within_ms)).cast("bigint")
@@ -54,12 +48,17 @@ def detect_sequence(breaches: DataFrame, within_ms: int = SEQUENCE_WITHIN_MS,
     then_copies = then_rows.select("asset_id", F.explode(F.array(F.col("_own"), F.col("_own") - 1)).alias("_bucket"),
                                    "timestamp", "seq", F.lit(1).alias("_kind"),
                                    F.lit(None).cast("string").alias("_start_id"), "_then")
-    rows = start_rows.unionByName(then_copies)
     later = (Window.partitionBy("asset_id", "_bucket").orderBy("timestamp", "seq", "_kind")
              .rowsBetween(1, Window.unboundedFollowing))
-    matched = (rows.withColumn("_next", F.first("_then", ignorenulls=True).over(later))
-               .where((F.col("_kind") == 0) & F.col("_next").isNotNull()
-                      & (F.col("_next.timestamp") - F.col("timestamp") < F.lit(within_ms))))
+    rows = start_rows.unionByName(then_copies)
+    return (rows.withColumn("_next", F.first("_then", ignorenulls=True).over(later))
+            .where(F.col("_kind") == 0).select("_start_id", "asset_id", "timestamp", "seq", "_next"))
+
+
+def sequence_alerts(candidates: DataFrame, within_ms: int = SEQUENCE_WITHIN_MS) -> DataFrame:
+    """Alerts from candidates whose next breach came less than ``within_ms`` after the start."""
+    matched = candidates.where(F.col("_next").isNotNull()
+                               & (F.col("_next.timestamp") - F.col("timestamp") < F.lit(within_ms)))
     return matched.select(
         F.concat(F.col("_start_id"), F.lit("_then_"), F.col("_next.event_id")).alias("event_id"),
         "asset_id", F.lit(SEQUENCE_RULE).alias("rule_id"), F.lit("temperature").alias("metric_name"),
@@ -69,6 +68,20 @@ def detect_sequence(breaches: DataFrame, within_ms: int = SEQUENCE_WITHIN_MS,
         F.col("_start_id").alias("vibration_event_id"))
 
 
+def detect_sequence(breaches: DataFrame, within_ms: int = SEQUENCE_WITHIN_MS,
+                    first_rule: str = VIBRATION_RULE, then_rule: str = TEMPERATURE_RULE) -> DataFrame:
+    """Pair each ``first_rule`` breach with the first later ``then_rule`` breach of the same
+    asset, in (timestamp, seq) order, when it comes less than ``within_ms`` later.
+
+    Exact without a per-asset window or an all-pairs join: time is cut into
+    buckets of ``within_ms``; every ``then_rule`` breach is also copied into the
+    bucket before its own.  A start in bucket b then finds, in its own
+    (asset, bucket) window, every candidate that can lie within reach (buckets
+    b and b+1).  Windows are bounded by time, so a busy asset is spread over
+    many tasks."""
+    return sequence_alerts(sequence_candidates(breaches, within_ms, first_rule, then_rule), within_ms)
+
+
 def detector_alerts(*alert_frames: DataFrame) -> DataFrame:
     """Union of detector outputs on the common alert columns; rows sharing a reading all stay."""
     return reduce(lambda a, b: a.unionByName(b), [df.select(*ALERT_COLUMNS) for df in alert_frames])
