@@ -152,7 +152,7 @@ def versions_with_sites(versions: DataFrame, sites: DataFrame) -> DataFrame:
                     ["asset_id", "version", "lsn", "valid_from", "valid_to"])
 
 
-def enrich_as_of(readings: DataFrame, versions: DataFrame, sites: DataFrame) -> DataFrame:
+def enrich_as_of(readings: DataFrame, versions: DataFrame, sites: DataFrame, carry: tuple = ()) -> DataFrame:
     """Calibrate each reading with the registry version in force at its (clamped) event time.
 
     An as-of join: equality on ``asset_id`` plus the range
@@ -174,7 +174,7 @@ def enrich_as_of(readings: DataFrame, versions: DataFrame, sites: DataFrame) ->
     joined = readings.join(lookup, cond, "left")
     cal = _calibrated(joined)
     return joined.select(*READING_HEAD, cal[0], cal[1], *READING_TIMES, *cal[2:],
-                         F.when(F.col("_matched"), F.col("_lsn")).alias("registry_lsn"))
+                         F.when(F.col("_matched"), F.col("_lsn")).alias("registry_lsn"), *carry)
 
 
 def registry_as_of(versions: DataFrame, sites: DataFrame, as_of_ms: int) -> DataFrame:
