@@ -18,7 +18,7 @@ from gearwatch.sinks import hot, lake
 from gearwatch.sinks.history import read_alert_history
 from gearwatch.sources import tables
 from gearwatch.streaming import sources
-from gearwatch.streaming.alert_service import AlertService
+from gearwatch.streaming.alert_service import DECISIONS, AlertService
 from gearwatch.streaming.pipeline import TelemetryPipeline, read_batches
 from gearwatch.streaming.registry_sync import RegistrySync
 
@@ -67,22 +67,26 @@ def append_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minute_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = run_pipeline(spark, tables_dir, ("minute_stats",))
-    return read_batches(spark, pipeline.branch("minute_stats").out)
+    branch = pipeline.branch("minute_stats")
+    return read_batches(spark, branch.out, branch.schema)
 
 
 def ewma_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = run_pipeline(spark, tables_dir, ("ewma_alerts",))
-    return read_batches(spark, pipeline.branch("ewma_alerts").out)
+    branch = pipeline.branch("ewma_alerts")
+    return read_batches(spark, branch.out, branch.schema)
 
 
 def sequence_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = run_pipeline(spark, tables_dir, ("sequence_alerts",))
-    return read_batches(spark, pipeline.branch("sequence_alerts").out)
+    branch = pipeline.branch("sequence_alerts")
+    return read_batches(spark, branch.out, branch.schema)
 
 
 def threshold_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = run_pipeline(spark, tables_dir, ("threshold_alerts",))
-    return read_batches(spark, pipeline.branch("threshold_alerts").out)
+    branch = pipeline.branch("threshold_alerts")
+    return read_batches(spark, branch.out, branch.schema)
 
 
 def hot_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +96,8 @@ def hot_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failure_risk_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = run_pipeline(spark, tables_dir, ("failure_risk",))
-    return read_batches(spark, pipeline.branch("failure_risk").out)
+    branch = pipeline.branch("failure_risk")
+    return read_batches(spark, branch.out, branch.schema)
 
 
 def run_alert_service(spark: SparkSession, tables_dir: str) -> AlertService:
@@ -109,7 +114,7 @@ def run_alert_service(spark: SparkSession, tables_dir: str) -> AlertService:
 
 def alert_service_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert service's decisions after the whole alert stream."""
-    return read_batches(spark, run_alert_service(spark, tables_dir).decisions)
+    return read_batches(spark, run_alert_service(spark, tables_dir).decisions, DECISIONS)
 
 
 def append_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:

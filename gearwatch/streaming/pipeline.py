@@ -82,9 +82,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tupl
                           [*extra_partitions, BATCH])
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written per micro-batch, without its batch column."""
-    return spark.read.parquet(path).drop(BATCH)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written per micro-batch, without its batch column; empty when nothing was written."""
+    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(path).drop(BATCH)
+
+
+STATS = ("asset_id string, metric_name string, window_start bigint, window_end bigint, mean double, min double, "
+         "max double, count bigint, sum double")
+ALERTS = ("event_id string, asset_id string, rule_id string, metric_name string, triggered_value double, "
+          "threshold_value double, severity string, timestamp bigint, seq bigint")
+SEQUENCE_ALERTS = ALERTS + ", vibration_event_id string"
+PREDICTIONS = ("asset_id string, window_end bigint, time_to_failure_hours double, risk_probability double, "
+               "action string")
 
 
 def _release(rows: DataFrame, marks: DataFrame, delay_ms: int, time_col: str = "event_ts"):
@@ -99,6 +108,7 @@ class MinuteStatsBranch:
     watermark passes the window end."""
 
     name = "minute_stats"
+    schema = STATS
     OPEN = "asset_id string, metric_name string, window_start bigint, sum double, count bigint, min double, max double"
 
     def __init__(self, root: str, delay_ms: int = ingest.LATE_DELAY_MS, size_ms: int = MINUTE_MS):
@@ -141,6 +151,7 @@ class EwmaBranch:
     """EWMA 3-sigma alerts over on-time readings, in (event_ts, seq) order per series."""
 
     name = "ewma_alerts"
+    schema = ALERTS
     SERIES = "asset_id string, metric_name string, n bigint, mean double, var double"
 
     def __init__(self, root: str, delay_ms: int = ingest.LATE_DELAY_MS, baseline: str = "updated"):
@@ -183,6 +194,7 @@ class SequenceBranch:
     until a later temperature breach is released or 30 s of their device's time pass."""
 
     name = "sequence_alerts"
+    schema = SEQUENCE_ALERTS
 
     def __init__(self, root: str, delay_ms: int = ingest.LATE_DELAY_MS, within_ms: int = rules.SEQUENCE_WITHIN_MS):
         self.out = os.path.join(root, "alerts")
@@ -226,6 +238,7 @@ class ThresholdBranch:
     """Limit breaches from every enriched reading, late ones included; no state needed."""
 
     name = "threshold_alerts"
+    schema = ALERTS
 
     def __init__(self, root: str):
         self.out = os.path.join(root, "alerts")
@@ -263,6 +276,7 @@ class FailureRiskBranch:
     watermark passes the hour's end."""
 
     name = "failure_risk"
+    schema = PREDICTIONS
     OPEN = ("asset_id string, window_start bigint, metric_name string, last struct<event_ts:bigint,seq:bigint,"
             "value:double>, sum double, count bigint, max double")
 
