@@ -387,6 +387,71 @@ SELECT event_id, asset_id, metric_name, value, event_ts, CAST(make_timestamp(eve
             WHEN metric_name = 'vibration' AND value > 3.0 THEN 0.85 ELSE 0.05 END AS predictive_wear_score
 FROM enriched"""
 
+_LATE = """,
+flagged AS (
+  SELECT e.*, coalesce(e.event_ts < max(e.event_ts) OVER (PARTITION BY e.asset_id ORDER BY e.seq
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000, false) AS late
+  FROM enriched e),
+on_time AS (SELECT * EXCLUDE (late) FROM flagged WHERE NOT late)"""
+
+_LAKE_COLUMNS = """event_id, seq, asset_id, device_class, metric_name, value, raw_value, event_ts, event_ts_raw,
+       quality_flag, ingest_ts, registered, site_id, site_name, site_location, temp_threshold, vibration_threshold,
+       calibration_constant, registry_lsn, CAST(make_timestamp(event_ts * 1000) AS DATE) AS event_date"""
+
+APPEND_LAKE_SQL = "WITH " + _ENRICHED + "\nSELECT " + _LAKE_COLUMNS + " FROM enriched"
+
+TELEMETRY_INGEST_STREAM_SQL = "WITH " + _ENRICHED + _LATE + "\nSELECT " + _LAKE_COLUMNS + ", late FROM flagged"
+
+SCAN_LAKE_SQL = "WITH " + _ENRICHED + "\nSELECT " + _LAKE_COLUMNS + """ FROM enriched
+WHERE event_ts >= 1793145600000 AND event_ts < 1793318400000"""
+
+_WEAR = """CASE WHEN metric_name = 'vibration' AND value > 4.2 THEN 0.98
+            WHEN metric_name = 'vibration' AND value > 3.0 THEN 0.85 ELSE 0.05 END AS predictive_wear_score"""
+
+WRITE_SCORES_SQL = "WITH " + _ENRICHED + "\nSELECT " + _LAKE_COLUMNS + ", " + _WEAR + """ FROM enriched
+WHERE event_ts >= 1793145600000 AND event_ts < 1793318400000"""
+
+HOURLY_WEAR_SCORING_SQL = "WITH " + _ENRICHED + "\nSELECT " + _LAKE_COLUMNS + ", " + _WEAR + " FROM enriched"
+
+FAILURE_RISK_BATCH_SQL = FAILURE_RISK_SQL
+
+THRESHOLD_ALERT_STREAM_SQL = THRESHOLD_BREACHES_SQL
+
+REGISTRY_SYNC_STREAM_SQL = APPLY_REGISTRY_CHANGES_SQL
+
+ALERT_SERVICE_STREAM_SQL = "WITH RECURSIVE " + _ALERTS + "," + _SUPPRESS.format(src="kept_alerts") + """
+SELECT a.*, d.paged FROM kept_alerts a JOIN decided d ON d.seq = a.seq"""
+
+MINUTE_STATS_STREAM_SQL = ("WITH " + _ENRICHED + _LATE + "," + _WINDOW_STATS.replace("FROM enriched", "FROM on_time")
+                           + """
+SELECT asset_id, metric_name, window_start, window_start + 60000 AS window_end, mean, min, max, count, sum
+FROM minute_stats""")
+
+LATE_WINDOW_REPAIR_SQL = "WITH " + _ENRICHED + _LATE + """
+SELECT asset_id, metric_name, event_ts - ((event_ts % 60000) + 60000) % 60000 AS window_start,
+       event_ts - ((event_ts % 60000) + 60000) % 60000 + 60000 AS window_end, avg(value) AS mean, min(value) AS min,
+       max(value) AS max, count(*) AS count, sum(value) AS sum, count(*) FILTER (WHERE late) AS late_count
+FROM flagged GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (WHERE late) > 0"""
+
+_EWMA_ALERT_SELECT = """
+SELECT event_id || '_ewma_alert' AS event_id, asset_id, 'EWMA_3SIGMA_BREACH' AS rule_id, metric_name,
+       value AS triggered_value, {mean} + 3.0 * sqrt({var}) AS threshold_value, 'CRITICAL' AS severity,
+       event_ts AS "timestamp", seq
+FROM ewma WHERE n >= 2 AND sqrt({var}) > 0.01 AND abs(value - {mean}) > 3.0 * sqrt({var})"""
+
+EWMA_ALERTS_SQL = ("WITH RECURSIVE " + _ENRICHED + "," + _EWMA
+                   + _EWMA_ALERT_SELECT.format(mean="ewma_mean", var="ewma_var"))
+
+EWMA_ALERTS_PRIOR_SQL = ("WITH RECURSIVE " + _ENRICHED + "," + _EWMA
+                         + _EWMA_ALERT_SELECT.format(mean="prior_mean", var="prior_var"))
+
+EWMA_ALERT_STREAM_SQL = ("WITH RECURSIVE " + _ENRICHED + _LATE + ","
+                         + _EWMA.replace("FROM enriched", "FROM on_time")
+                         + _EWMA_ALERT_SELECT.format(mean="ewma_mean", var="ewma_var"))
+
+FAILURE_RISK_STREAM_SQL = ("WITH " + _ENRICHED + _LATE + "," + _FEATURES.replace("FROM enriched", "FROM on_time")
+                           + "," + _RISK + "\nSELECT * FROM risk")
+
 QUERIES = {
     "filter_topic": FILTER_TOPIC_SQL,
     "parse_telemetry": PARSE_TELEMETRY_SQL,
@@ -422,4 +487,19 @@ QUERIES = {
     "ewma": EWMA_SQL,
     "ewma_final_state": EWMA_FINAL_STATE_SQL,
     "wear_score": WEAR_SCORE_SQL,
+    "ewma_alerts": EWMA_ALERTS_SQL,
+    "ewma_alerts_prior": EWMA_ALERTS_PRIOR_SQL,
+    "append_lake": APPEND_LAKE_SQL,
+    "telemetry_ingest_stream": TELEMETRY_INGEST_STREAM_SQL,
+    "scan_lake": SCAN_LAKE_SQL,
+    "write_scores": WRITE_SCORES_SQL,
+    "hourly_wear_scoring": HOURLY_WEAR_SCORING_SQL,
+    "failure_risk_batch": FAILURE_RISK_BATCH_SQL,
+    "late_window_repair": LATE_WINDOW_REPAIR_SQL,
+    "threshold_alert_stream": THRESHOLD_ALERT_STREAM_SQL,
+    "registry_sync_stream": REGISTRY_SYNC_STREAM_SQL,
+    "alert_service_stream": ALERT_SERVICE_STREAM_SQL,
+    "minute_stats_stream": MINUTE_STATS_STREAM_SQL,
+    "ewma_alert_stream": EWMA_ALERT_STREAM_SQL,
+    "failure_risk_stream": FAILURE_RISK_STREAM_SQL,
 }

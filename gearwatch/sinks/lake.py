@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,71 +75,51 @@ def _file_stats(df: DataFrame) -> DataFrame:
                                               F.sum("size").alias("bytes"))
 
 
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    """Newest committed version folder of a versioned table.
-
-    A version is listed in ``_versions`` only after its data write has
-    committed, so readers never pick up a partial version."""
-    try:
-        versions = spark.read.parquet(os.path.join(table_root, "_versions"))
-    except Exception:
-        return None
-    row = versions.agg(F.max_by("path", "version").alias("path")).first()
-    return row["path"] if row else None
-
-
-def _commit_version(spark: SparkSession, table_root: str, path: str) -> None:
-    try:
-        count = spark.read.parquet(os.path.join(table_root, "_versions")).count()
-    except Exception:
-        count = 0
-    spark.createDataFrame([(count, path)], "version bigint, path string").write.mode("append").parquet(
-        os.path.join(table_root, "_versions"))
-
-
-def compact_files(spark: SparkSession, source_path: str, compacted_root: str,
+def compact_files(spark: SparkSession, source_path: str, compacted_path: str,
                   max_bytes: int = COMPACT_MAX_BYTES, closed_before=None) -> DataFrame:
-    """Rewrite small lake files into files of at most ``max_bytes`` without changing any row.
-
-    The rewrite goes to a new version folder of a separate compacted table;
-    readers take the newest version whose commit marker exists, so they never
-    see a partly compacted table.  Sizes come from ``_metadata``; each date
-    partition gets ``ceil(bytes / max_bytes)`` files and ``maxRecordsPerFile``
-    caps a file by the largest observed bytes per row.  Rows are sorted by
-    asset and time inside files, which keeps the rewrite stable and the files
-    well compressed.  Returns the per-partition report."""
-    current = latest_version(spark, compacted_root)
-    source = spark.read.parquet(current) if current else read_lake(spark, source_path)
+    """Rewrite the lake's small files into files of at most ``max_bytes`` without changing any row.
+
+    Date partitions (those before ``closed_before`` when given) that the
+    compacted table does not hold yet are rewritten into it; each lands by
+    dynamic partition overwrite, whose commit renames the finished partition
+    folder into place, so readers see a partition either absent or complete.
+    Partitions already compacted are left alone, so a second run changes
+    nothing.  Sizes come from the hidden ``_metadata`` column: each partition
+    gets ``ceil(bytes / max_bytes)`` files, and ``maxRecordsPerFile`` caps a
+    file by the largest observed bytes per row.  Rows are sorted by asset and
+    time inside files.  Returns one report row per date partition."""
+    source = read_lake(spark, source_path)
     if closed_before is not None:
         source = source.where(F.col("event_date") < F.lit(closed_before))
     before = _file_stats(source).collect()
-    plan = {r["event_date"]: max(1, math.ceil(r["bytes"] / max_bytes)) for r in before}
-    per_row = max((r["bytes"] / max(r["rows"], 1) for r in before), default=1.0)
-    cap = max(1, int(max_bytes / (per_row * 1.25)))
-    total_files = max(1, sum(plan.values()))
-    offsets = {}
-    acc = 0
-    for day in sorted(plan):
-        offsets[day] = acc
-        acc += plan[day]
-    mapping = spark.createDataFrame([(d, offsets[d], plan[d]) for d in plan],
-                                    "event_date date, _offset int, _files int")
-    target = os.path.join(compacted_root, f"v-{uuid.uuid4().hex}")
-    cols = [c for c in source.columns]
-    bucketed = (source.join(F.broadcast(mapping), "event_date")
-                .withColumn("_file", F.col("_offset") + F.pmod(F.xxhash64("event_id"), F.col("_files")).cast("int")))
-    (bucketed.repartitionByRange(total_files, "_file").sortWithinPartitions("_file", "asset_id", "event_ts", "seq")
-     .select(*cols).write.option("maxRecordsPerFile", cap).partitionBy("event_date").parquet(target))
-    _commit_version(spark, compacted_root, target)
-    after = _file_stats(spark.read.parquet(target)).select(
-        "event_date", F.col("rows").alias("rows_after"), F.col("files").alias("files_after"))
+    done = set()
+    if os.path.isdir(compacted_path):
+        done = {r["event_date"] for r in spark.read.parquet(compacted_path).select("event_date").distinct().collect()}
+    todo = [r for r in before if r["event_date"] not in done]
+    if todo:
+        plan = {r["event_date"]: max(1, math.ceil(r["bytes"] / max_bytes)) for r in todo}
+        per_row = max(r["bytes"] / max(r["rows"], 1) for r in todo)
+        cap = max(1, int(max_bytes / (per_row * 1.25)))
+        offsets, acc = {}, 0
+        for day in sorted(plan):
+            offsets[day] = acc
+            acc += plan[day]
+        mapping = spark.createDataFrame([(d, offsets[d], plan[d]) for d in plan],
+                                        "event_date date, _offset int, _files int")
+        cols = list(source.columns)
+        bucketed = (source.join(F.broadcast(mapping), "event_date")
+                    .withColumn("_file", F.col("_offset") + F.pmod(F.xxhash64("event_id"), F.col("_files")).cast("int")))
+        rewritten = (bucketed.repartitionByRange(acc, "_file")
+                     .sortWithinPartitions("_file", "asset_id", "event_ts", "seq").select(*cols))
+        write_partitions(rewritten, compacted_path, ["event_date"], max_records_per_file=cap)
     report = spark.createDataFrame([(r["event_date"], r["rows"], r["files"]) for r in before],
                                    "event_date date, rows bigint, files_before bigint")
-    return report.join(after, "event_date", "left").select("event_date", "rows", "files_before", "files_after")
+    if not os.path.isdir(compacted_path):
+        return report.withColumn("files_after", F.col("files_before"))
+    after = _file_stats(spark.read.parquet(compacted_path)).select("event_date", F.col("files").alias("files_after"))
+    return report.join(after, "event_date", "left").select(
+        "event_date", "rows", "files_before", F.coalesce("files_after", "files_before").alias("files_after"))
 
 
-def read_compacted(spark: SparkSession, compacted_root: str) -> DataFrame:
-    current = latest_version(spark, compacted_root)
-    if current is None:
-        raise FileNotFoundError(f"no committed version under {compacted_root}")
-    return spark.read.parquet(current)
+def read_compacted(spark: SparkSession, compacted_path: str) -> DataFrame:
+    return spark.read.parquet(compacted_path)
