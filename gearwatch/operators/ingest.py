@@ -123,8 +123,15 @@ def clean_readings(messages: DataFrame, max_skew_ms: int = MAX_SKEW_MS) -> DataF
     return clamp_event_time(first, max_skew_ms).select(*CLEAN_COLUMNS)
 
 
+def seq_bounds(messages: DataFrame) -> tuple:
+    """(min, max) of ``seq``: a one-column scan of the raw log."""
+    row = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
 def route_late_events(readings: DataFrame, delay_ms: int = LATE_DELAY_MS, key: str = "asset_id",
-                      chunks: int = 512, prior: DataFrame | None = None) -> DataFrame:
+                      chunks: int = 512, prior: DataFrame | None = None,
+                      seq_range: tuple | None = None) -> DataFrame:
     """Flag rows behind their own device's watermark: ``event_ts`` below the largest
     ``event_ts`` of the same device's earlier arrivals minus ``delay_ms``.
 
@@ -135,10 +142,14 @@ def route_late_events(readings: DataFrame, delay_ms: int = LATE_DELAY_MS, key: s
     summary table carries in what came before.  Only the two ``seq`` bounds
     reach the driver.  ``prior`` (``key``, ``max_event_ts``) carries in each
     device's largest time from earlier input, as a stream does between
-    micro-batches."""
-    bounds = readings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    lo = bounds["lo"] if bounds["lo"] is not None else 0
-    hi = bounds["hi"] if bounds["hi"] is not None else 0
+    micro-batches.  ``seq_range`` (low, high) may be given from a cheaper
+    source, such as the raw log's ``seq`` column; it only sets the range
+    width, so any bounds that cover the rows give the same flags."""
+    if seq_range is None:
+        bounds = readings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        seq_range = (bounds["lo"], bounds["hi"])
+    lo = seq_range[0] if seq_range[0] is not None else 0
+    hi = seq_range[1] if seq_range[1] is not None else 0
     width = max(1, (hi - lo) // chunks + 1)
     chunked = readings.withColumn("_chunk", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint"))
     before = Window.partitionBy(key, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,7 +28,7 @@ SCAN_STOP_MS = 1_793_318_400_000
 def enriched_with_late(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings with their per-device late flag, as the ingest stream produces them."""
     messages = tables.device_messages(spark, tables_dir)
-    flagged = ingest.route_late_events(ingest.clean_readings(messages))
+    flagged = ingest.route_late_events(ingest.clean_readings(messages), seq_range=ingest.seq_bounds(messages))
     versions = registry_versions(tables.assets(spark, tables_dir), tables.asset_changes(spark, tables_dir))
     return enrich_as_of(flagged, versions, tables.sites(spark, tables_dir), carry=("late",))
 

@@ -38,7 +38,8 @@ def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.route_late_events(clean_readings(spark, tables_dir)).select(
+    messages = tables.device_messages(spark, tables_dir)
+    return ingest.route_late_events(ingest.clean_readings(messages), seq_range=ingest.seq_bounds(messages)).select(
         "event_id", "asset_id", "seq", "event_ts", "late")
 
 

@@ -22,7 +22,7 @@ from gearwatch.streaming.alert_service import DECISIONS, AlertService
 from gearwatch.streaming.pipeline import TelemetryPipeline, read_batches
 from gearwatch.streaming.registry_sync import RegistrySync
 
-SEGMENTS = 6
+SEGMENTS = 4
 
 
 def _replay(spark: SparkSession, table: DataFrame, order_col: str, work: str, start, segments: int = SEGMENTS):

@@ -38,12 +38,14 @@ def read_registry_changes(changes: DataFrame, keep_timestamps: bool = False) ->
     one with the smallest ``change_seq`` is kept.  Inserts and updates carry the
     ``after`` image, deletes the ``before`` image.  With ``keep_timestamps`` the
     image's ``created_at`` and ``updated_at`` are kept too."""
-    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    deleted = F.col("op") == "d"
     fields = ["site_id", "name", "device_class", "temp_threshold", "vibration_threshold", "calibration_constant"]
     if keep_timestamps:
         fields += ["created_at", "updated_at"]
     typed = changes.where(F.col("op").isNotNull()).select(
-        "lsn", "change_seq", "ts_ms", "op", "asset_id", *[image[f].alias(f) for f in fields])
+        "lsn", "change_seq", "ts_ms", "op", "asset_id",
+        # Field by field, so that only the used struct fields are read from Parquet.
+        *[F.when(deleted, F.col("before")[f]).otherwise(F.col("after")[f]).alias(f) for f in fields])
     others = [c for c in typed.columns if c not in ("lsn", "change_seq")]
     first = (typed.groupBy("lsn")
              .agg(F.min_by(F.struct(*others), F.col("change_seq")).alias("_c"))

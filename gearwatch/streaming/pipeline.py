@@ -375,6 +375,9 @@ class TelemetryPipeline:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.checkpoint(eager=True)
+        if rows.isEmpty():
+            # Timer-only micro-batches carry no rows; state tables resolve to the newest earlier batch.
+            return
         rejects = rows.where(F.col("reason").isNotNull()).select("seq", "topic", "payload", "ingest_ts", "reason")
         _write_batch(rejects, self.quarantine, batch_id)
         valid = ingest.clamp_event_time(
