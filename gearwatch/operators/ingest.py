@@ -164,3 +164,13 @@ def route_late_events(readings: DataFrame, delay_ms: int = LATE_DELAY_MS, key: s
     prev_max = F.greatest(F.col("_local_prev"), F.col("_carry"))
     late = F.coalesce(F.col("event_ts") < prev_max - F.lit(delay_ms), F.lit(False))
     return joined.withColumn("late", late).drop("_chunk", "_local_prev", "_carry")
+
+
+def with_event_time(readings: DataFrame, delay: str = "5 seconds", time_col: str = "event_ts",
+                    out_col: str = "event_time") -> DataFrame:
+    """Event time as a TIMESTAMP with a watermark tolerating ``delay`` of disorder.
+
+    Spark's watermark is global: the largest event time of all devices minus
+    the delay.  Branches that must judge lateness per device use
+    ``route_late_events`` instead."""
+    return readings.withColumn(out_col, F.timestamp_millis(F.col(time_col))).withWatermark(out_col, delay)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearwatch.operators import alerts as alert_ops
 from gearwatch.operators import ewma as ewma_ops
 from gearwatch.operators import points as point_ops
 from gearwatch.operators import rules, scoring, windows
 from gearwatch.plans.readings import enrich_as_of
+from gearwatch.session import new_work_dir
 from gearwatch.sinks import topics
 from gearwatch.sources import alerts as alert_source
 from gearwatch.sources import tables
@@ -74,14 +78,29 @@ def detector_alert_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_ops.suppress_alert_storms(remaining)
 
 
+def _published(spark: SparkSession, records: DataFrame, name: str) -> DataFrame:
+    """Write keyed records to a topic folder and read them back."""
+    path = os.path.join(new_work_dir(spark, name), name)
+    topics.write_records(records, path)
+    return spark.read.parquet(path)
+
+
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.publish_alerts(detector_alerts(spark, tables_dir))
+    return _published(spark, topics.publish_alerts(detector_alerts(spark, tables_dir)), "alert_topic")
 
 
 def read_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_source.read_alerts(tables.alert_messages(spark, tables_dir))
 
 
+def read_alerts_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid alerts; invalid messages are written, with payload and reason, to a quarantine table."""
+    messages = tables.alert_messages(spark, tables_dir)
+    path = os.path.join(new_work_dir(spark, "alert-quarantine"), "quarantine")
+    alert_source.alert_rejects(messages).write.parquet(path)
+    return alert_source.read_alerts(messages)
+
+
 def exclude_planned_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_ops.exclude_planned_outages(read_alerts(spark, tables_dir), tables.planned_outages(spark, tables_dir))
 
@@ -105,7 +124,6 @@ def alert_storm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wear_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gearwatch.functions.epoch import utc_date
-    from pyspark.sql import functions as F
     lake_rows = enrich_as_of(spark, tables_dir).withColumn("event_date", utc_date(F.col("event_ts")))
     return scoring.wear_score(lake_rows)
 
@@ -121,7 +139,8 @@ def remaining_life_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remaining_life(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = asset_features(spark, tables_dir)
     labels = scoring.remaining_life_labels(features, tables.asset_failures(spark, tables_dir))
-    return scoring.remaining_life(features, labels, REMAINING_LIFE_CUTOFF_MS)
+    model_path = os.path.join(new_work_dir(spark, "remaining-life"), "model")
+    return scoring.remaining_life(features, labels, REMAINING_LIFE_CUTOFF_MS, model_path=model_path)
 
 
 def to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +148,10 @@ def to_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_line_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_ops.export_line_protocol(to_points(spark, tables_dir))
+    """Line-protocol text of the hot points, written as text files and read back."""
+    path = os.path.join(new_work_dir(spark, "line-protocol"), "lines")
+    point_ops.export_line_protocol(to_points(spark, tables_dir)).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def query_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,12 +160,27 @@ def query_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_ops.apply_retention(to_points(spark, tables_dir), RETENTION_AS_OF_MS)
+    """Hot points written to a day-partitioned hot table; expired days are dropped, and
+    rows of the partly expired day are filtered on read."""
+    from gearwatch.sinks import hot
+    path = os.path.join(new_work_dir(spark, "hot"), "points")
+    points = to_points(spark, tables_dir).withColumn("_seq", F.lit(0).cast("bigint"))
+    hot.upsert_points(spark, points, path, exists=False)
+    days = {r["day"] for r in spark.read.parquet(path).select("day").distinct().collect()}
+    hot.drop_expired_days(spark, path, RETENTION_AS_OF_MS, point_ops.RETENTION_MS, days)
+    return point_ops.apply_retention(hot.read_points(spark, path), RETENTION_AS_OF_MS)
 
 
 def publish_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.publish_telemetry(tables.device_messages(spark, tables_dir))
+    return _published(spark, topics.publish_telemetry(tables.device_messages(spark, tables_dir)), "raw_topic")
 
 
 def publish_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topics.publish_predictions(failure_risk(spark, tables_dir))
+    """Complete predictions to the predictions topic folder and, as points, to the hot store."""
+    from gearwatch.sinks import hot
+    predictions = failure_risk(spark, tables_dir).checkpoint(eager=True)
+    complete = predictions.where(F.col("action").isNotNull())
+    hot_path = os.path.join(new_work_dir(spark, "prediction-points"), "points")
+    hot.upsert_points(spark, point_ops.prediction_points(complete).withColumn("_seq", F.lit(0).cast("bigint")),
+                      hot_path, exists=False)
+    return _published(spark, topics.publish_predictions(predictions), "prediction_topic")

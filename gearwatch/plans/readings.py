@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearwatch.operators import ingest, registry, reports
+from gearwatch.session import new_work_dir
 from gearwatch.sources import registry as registry_source
 from gearwatch.sources import tables
 
@@ -21,7 +25,10 @@ def parse_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.parse_rejects(tables.device_messages(spark, tables_dir))
+    """Rejected deliveries, written to a quarantine table and read back."""
+    path = os.path.join(new_work_dir(spark, "quarantine"), "quarantine")
+    ingest.parse_rejects(tables.device_messages(spark, tables_dir)).write.partitionBy("reason").parquet(path)
+    return spark.read.parquet(path).select("seq", "topic", "payload", "ingest_ts", "reason")
 
 
 def drop_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,8 +46,11 @@ def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = tables.device_messages(spark, tables_dir)
-    return ingest.route_late_events(ingest.clean_readings(messages), seq_range=ingest.seq_bounds(messages)).select(
-        "event_id", "asset_id", "seq", "event_ts", "late")
+    flagged = ingest.route_late_events(ingest.clean_readings(messages), seq_range=ingest.seq_bounds(messages)).select(
+        "event_id", "asset_id", "seq", "event_ts", "late").checkpoint(eager=True)
+    audit = os.path.join(new_work_dir(spark, "late-audit"), "late_events")
+    flagged.where(F.col("late")).write.parquet(audit)
+    return flagged
 
 
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,6 +117,12 @@ def alert_service_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, run_alert_service(spark, tables_dir).decisions, DECISIONS)
 
 
+def suppressed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lifetime suppressed counts the alert service keeps, updated per micro-batch."""
+    service = run_alert_service(spark, tables_dir)
+    return service.counts.load(spark, service.last_batch + 1).where("suppressed_count > 0")
+
+
 def append_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert history table written by the alert service, read back."""
     return read_alert_history(spark, run_alert_service(spark, tables_dir).history)

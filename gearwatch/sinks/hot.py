@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +43,22 @@ def upsert_points(spark: SparkSession, points: DataFrame, hot_path: str, exists:
 
 def read_points(spark: SparkSession, hot_path: str) -> DataFrame:
     return spark.read.parquet(hot_path).drop("_seq", "day")
+
+
+def drop_expired_days(spark: SparkSession, hot_path: str, as_of_ms: int, keep_ms: int, own_days: set) -> list:
+    """Remove whole day partitions that lie entirely before ``as_of_ms - keep_ms``.
+
+    Only day folders this job wrote itself (``own_days``) are removed; rows of
+    a partly expired day are filtered by readers (``points.apply_retention``)."""
+    import datetime as dt
+    import shutil
+
+    cutoff = dt.datetime.fromtimestamp((as_of_ms - keep_ms) / 1000, dt.timezone.utc).date()
+    removed = []
+    for day in sorted(own_days):
+        if day < cutoff:
+            folder = os.path.join(hot_path, f"day={day.isoformat()}")
+            if os.path.isdir(folder):
+                shutil.rmtree(folder)
+                removed.append(day)
+    return removed

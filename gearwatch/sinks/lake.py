@@ -84,9 +84,9 @@ def compact_files(spark: SparkSession, source_path: str, compacted_path: str,
     dynamic partition overwrite, whose commit renames the finished partition
     folder into place, so readers see a partition either absent or complete.
     Partitions already compacted are left alone, so a second run changes
-    nothing.  Sizes come from the hidden ``_metadata`` column: each partition
-    gets ``ceil(bytes / max_bytes)`` files, and ``maxRecordsPerFile`` caps a
-    file by the largest observed bytes per row.  Rows are sorted by asset and
+    nothing.  Sizes come from the hidden ``_metadata`` column: a partition
+    gets ``ceil(1.1 * bytes / max_bytes)`` files (never more than it had),
+    filled evenly by a hash of the event id.  Rows are sorted by asset and
     time inside files.  Returns one report row per date partition."""
     source = read_lake(spark, source_path)
     if closed_before is not None:
@@ -97,9 +97,10 @@ def compact_files(spark: SparkSession, source_path: str, compacted_path: str,
         done = {r["event_date"] for r in spark.read.parquet(compacted_path).select("event_date").distinct().collect()}
     todo = [r for r in before if r["event_date"] not in done]
     if todo:
-        plan = {r["event_date"]: max(1, math.ceil(r["bytes"] / max_bytes)) for r in todo}
-        per_row = max(r["bytes"] / max(r["rows"], 1) for r in todo)
-        cap = max(1, int(max_bytes / (per_row * 1.25)))
+        # Rewritten files drop the per-file overhead of the small ones, so the byte total is an upper
+        # bound; never more files than before, and rows spread evenly by a hash of the event id.
+        plan = {r["event_date"]: max(1, min(r["files"], math.ceil(1.1 * r["bytes"] / max_bytes))) for r in todo}
+        cap = max(math.ceil(1.5 * r["rows"] / plan[r["event_date"]]) for r in todo)
         offsets, acc = {}, 0
         for day in sorted(plan):
             offsets[day] = acc

@@ -1,8 +1,11 @@
 """Keyed state tables for ``foreachBatch`` steps, safe under retried micro-batches.
 
-State after micro-batch N is written to slot ``N % 2`` together with N.  A
-step reads the slot holding the newest batch before its own, so a retried
-batch always starts from the same state and rewrites its own slot.
+A state table has two slots.  Saving the state after micro-batch N writes the
+slot that does not hold the newest earlier state, then a small owner marker
+naming N; the marker is the commit record.  Loading for micro-batch N reads
+the slot with the newest committed owner before N.  A retried batch therefore
+starts from the same state and rewrites the same slot, and a batch never
+overwrites the slot it reads.
 """
 
 from __future__ import annotations
@@ -10,9 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-_BATCH = "_state_batch"
 
 
 class SlotState:
@@ -23,27 +23,32 @@ class SlotState:
     def _slot(self, index: int) -> str:
         return os.path.join(self.root, f"slot={index}")
 
+    def _owners(self, spark: SparkSession) -> dict:
+        owners = {}
+        for index in (0, 1):
+            marker = os.path.join(self._slot(index), "_owner")
+            if os.path.exists(os.path.join(marker, "_SUCCESS")):
+                row = spark.read.parquet(marker).first()
+                owners[index] = row["batch"] if row else None
+        return owners
+
+    def _newest_before(self, spark: SparkSession, batch_id: int):
+        owners = self._owners(spark)
+        valid = [(owner, index) for index, owner in owners.items() if owner is not None and owner < batch_id]
+        return max(valid) if valid else None
+
     def load(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """State as of the newest micro-batch before ``batch_id`` (empty if none)."""
-        best = None
-        for index in (0, 1):
-            path = self._slot(index)
-            if not os.path.exists(os.path.join(path, "_SUCCESS")):
-                continue
-            df = spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(path)
-            head = df.select(F.max(_BATCH).alias("b")).first()
-            owner = head["b"] if head else None
-            if owner is None:
-                marker = spark.read.parquet(os.path.join(path, "_owner")).first()
-                owner = marker["batch"] if marker else None
-            if owner is not None and owner < batch_id and (best is None or owner > best[0]):
-                best = (owner, df)
-        if best is None:
+        newest = self._newest_before(spark, batch_id)
+        if newest is None:
             return spark.createDataFrame([], self.schema)
-        return best[1].drop(_BATCH)
+        return spark.read.schema(self.schema).parquet(self._slot(newest[1]))
 
     def save(self, df: DataFrame, batch_id: int) -> None:
-        path = self._slot(batch_id % 2)
-        df.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
-        df.sparkSession.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
+        spark = df.sparkSession
+        newest = self._newest_before(spark, batch_id)
+        target = 0 if newest is None else 1 - newest[1]
+        path = self._slot(target)
+        df.write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(
             os.path.join(path, "_owner"))
