@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, floor_ms, utc_date
+from gearwatch.functions.epoch import HOUR_MS, MINUTE_MS, floor_ms, utc_date
 
 STATS_COLUMNS = ["asset_id", "metric_name", "window_start", "window_end", "mean", "min", "max", "count", "sum"]
 
@@ -73,5 +73,3 @@ def asset_features(enriched: DataFrame, size_ms: int = HOUR_MS, metrics: tuple =
             .withColumn("window_end", F.col("window_start") + F.lit(size_ms))
             .select("asset_id", "window_start", "window_end", *FEATURE_COLUMNS))
 
-
-__all__ = ["window_stats", "merge_window_stats", "site_daily_stats", "asset_features", "DAY_MS"]

@@ -452,6 +452,41 @@ EWMA_ALERT_STREAM_SQL = ("WITH RECURSIVE " + _ENRICHED + _LATE + ","
 FAILURE_RISK_STREAM_SQL = ("WITH " + _ENRICHED + _LATE + "," + _FEATURES.replace("FROM enriched", "FROM on_time")
                            + "," + _RISK + "\nSELECT * FROM risk")
 
+_DETECTOR = _BREACHES + "," + _EWMA + """,
+ewma_alert_rows AS (""" + _EWMA_ALERT_SELECT.format(mean="ewma_mean", var="ewma_var") + """),
+ranked_pairs AS (
+  SELECT v.event_id AS vib_id, v.asset_id, v."timestamp" AS vib_ts, t.event_id, t.triggered_value,
+         t.threshold_value, t."timestamp", t.seq,
+         row_number() OVER (PARTITION BY v.event_id ORDER BY t."timestamp", t.seq) AS k
+  FROM breaches v JOIN breaches t ON t.asset_id = v.asset_id AND t.rule_id = 'TEMPERATURE_HIGH'
+   AND (t."timestamp" > v."timestamp" OR (t."timestamp" = v."timestamp" AND t.seq > v.seq))
+  WHERE v.rule_id = 'VIBRATION_HIGH'),
+sequence_rows AS (
+  SELECT vib_id || '_then_' || event_id AS event_id, asset_id, 'VIBRATION_THEN_TEMPERATURE' AS rule_id,
+         'temperature' AS metric_name, triggered_value, threshold_value, 'CRITICAL' AS severity, "timestamp", seq
+  FROM ranked_pairs WHERE k = 1 AND "timestamp" - vib_ts < 30000),
+detector AS (
+  SELECT * FROM ewma_alert_rows UNION ALL SELECT * FROM breaches UNION ALL SELECT * FROM sequence_rows)"""
+
+DETECTOR_ALERTS_SQL = "WITH RECURSIVE " + _DETECTOR + "\nSELECT * FROM detector"
+
+DETECTOR_ALERT_DECISIONS_SQL = "WITH RECURSIVE " + _DETECTOR + """,
+kept_detector AS (
+  SELECT * FROM detector a WHERE NOT EXISTS (
+    SELECT 1 FROM planned_outages o
+    WHERE o.asset_id = a.asset_id AND epoch_ms(o.start_time) <= a."timestamp"
+      AND a."timestamp" < epoch_ms(o.end_time))),
+dnumbered AS (
+  SELECT *, row_number() OVER (PARTITION BY asset_id, rule_id ORDER BY "timestamp", seq, event_id) AS n
+  FROM kept_detector),
+ddecided AS (
+  SELECT asset_id, rule_id, n, event_id, true AS paged, "timestamp" AS last_page FROM dnumbered WHERE n = 1
+  UNION ALL
+  SELECT x.asset_id, x.rule_id, x.n, x.event_id, x."timestamp" >= d.last_page + 300000,
+         CASE WHEN x."timestamp" >= d.last_page + 300000 THEN x."timestamp" ELSE d.last_page END
+  FROM ddecided d JOIN dnumbered x ON x.asset_id = d.asset_id AND x.rule_id = d.rule_id AND x.n = d.n + 1)
+SELECT a.*, d.paged FROM kept_detector a JOIN ddecided d ON d.event_id = a.event_id AND d.rule_id = a.rule_id"""
+
 QUERIES = {
     "filter_topic": FILTER_TOPIC_SQL,
     "parse_telemetry": PARSE_TELEMETRY_SQL,
@@ -502,4 +537,6 @@ QUERIES = {
     "minute_stats_stream": MINUTE_STATS_STREAM_SQL,
     "ewma_alert_stream": EWMA_ALERT_STREAM_SQL,
     "failure_risk_stream": FAILURE_RISK_STREAM_SQL,
+    "detector_alerts": DETECTOR_ALERTS_SQL,
+    "detector_alert_decisions": DETECTOR_ALERT_DECISIONS_SQL,
 }

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gearwatch.session import new_work_dir
 from gearwatch.sinks import hot, lake
@@ -138,5 +137,3 @@ def registry_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _replay(spark, tables.asset_changes(spark, tables_dir), "change_seq", work, start, segments=4)
     return sync.registry(spark)
 
-
-__all__ = ["F"]

@@ -1,8 +1,7 @@
 """Fixed schemas of the input tables and of the main intermediate tables."""
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType,
-    TimestampType, VariantType,
+    DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType, VariantType,
 )
 
 
@@ -79,5 +78,3 @@ ENRICHED_COLUMNS = ("event_id", "seq", "asset_id", "device_class", "metric_name"
                     "registry_lsn")
 
 LAKE_COLUMNS = ENRICHED_COLUMNS + ("event_date",)
-
-__all__ = [name for name in dir() if name.isupper()] + ["BooleanType", "DateType"]
