@@ -276,7 +276,9 @@ def test_suppression_example(spark):
 
 def test_suppression_matches_brute_force(spark):
     rnd = random.Random(9)
-    rows = [(i, f"e{i}", rnd.choice(["a", "b"]), rnd.choice(["R1", "R2"]), rnd.randrange(0, 3_000_000))
+    # Dense storms and sparse alerts mixed, so that keys split into several storm segments.
+    rows = [(i, f"e{i}", rnd.choice(["a", "b"]), rnd.choice(["R1", "R2"]),
+             rnd.randrange(0, 3_000_000) * rnd.choice([1, 60]))
             for i in range(1500)]
     expected, last = {}, {}
     for seq, eid, asset, rule, ts in sorted(rows, key=lambda r: (r[2], r[3], r[4], r[0])):
@@ -287,6 +289,10 @@ def test_suppression_matches_brute_force(spark):
         expected[seq] = page
     df = spark.createDataFrame(rows, "seq bigint, event_id string, asset_id string, rule_id string, timestamp bigint")
     assert {r.seq: r.paged for r in alert_ops.suppress_alert_storms(df, partitions=5).collect()} == expected
+    whole = alert_ops.suppress_alert_storms(df, partitions=5, split_storms=False).collect()
+    assert {r.seq: r.paged for r in whole} == expected
+    segments = alert_ops.storm_segments(df, bucket_ms=450_000).select("_segment").distinct().count()
+    assert segments > 4
 
 
 def test_points_and_line_protocol(spark):
