@@ -107,17 +107,19 @@ enriched AS (
         AND (v.valid_from IS NULL OR v.valid_from <= r.event_ts) AND (v.valid_to IS NULL OR r.event_ts < v.valid_to)
   LEFT JOIN sites s ON v.asset_id IS NOT NULL AND s.id = v.site_id)"""
 
-_BREACHES = _ENRICHED + """,
+_BREACH_ROWS = """
 breaches AS (
   SELECT event_id, asset_id,
          CASE WHEN metric_name = 'vibration' THEN 'VIBRATION_HIGH' ELSE 'TEMPERATURE_HIGH' END AS rule_id,
          metric_name, value AS triggered_value,
          CASE WHEN metric_name = 'vibration' THEN vibration_threshold ELSE temp_threshold END AS threshold_value,
          'WARNING' AS severity, event_ts AS "timestamp", seq
-  FROM enriched
+  FROM {src}
   WHERE (metric_name = 'vibration' AND value > vibration_threshold)
      OR (metric_name = 'temperature' AND value > temp_threshold))"""
 
+_BREACHES = _ENRICHED + "," + _BREACH_ROWS.format(src="enriched")
+
 _ALERTS = """
 amsg AS (
   SELECT seq, payload, ingest_ts, CASE WHEN coalesce(json_valid(payload), false) THEN payload END AS pj
@@ -322,7 +324,7 @@ GROUP BY 1, 2, 3"""
 
 THRESHOLD_BREACHES_SQL = "WITH " + _BREACHES + "\nSELECT * FROM breaches"
 
-DETECT_SEQUENCE_SQL = "WITH " + _BREACHES + """,
+_SEQUENCE = """
 ranked AS (
   SELECT v.event_id AS vib_id, v.asset_id, v."timestamp" AS vib_ts, t.event_id, t.triggered_value,
          t.threshold_value, t."timestamp", t.seq,
@@ -335,6 +337,8 @@ SELECT vib_id || '_then_' || event_id AS event_id, asset_id, 'VIBRATION_THEN_TEM
        vib_id AS vibration_event_id
 FROM ranked WHERE k = 1 AND "timestamp" - vib_ts < 30000"""
 
+DETECT_SEQUENCE_SQL = "WITH " + _BREACHES + "," + _SEQUENCE
+
 READ_ALERTS_SQL = "WITH " + _ALERTS + "\nSELECT * FROM alerts"
 
 EXCLUDE_PLANNED_OUTAGES_SQL = "WITH " + _ALERTS + "\nSELECT * FROM kept_alerts"
@@ -487,6 +491,36 @@ ddecided AS (
   FROM ddecided d JOIN dnumbered x ON x.asset_id = d.asset_id AND x.rule_id = d.rule_id AND x.n = d.n + 1)
 SELECT a.*, d.paged FROM kept_detector a JOIN ddecided d ON d.event_id = a.event_id AND d.rule_id = a.rule_id"""
 
+_POINTS = """,
+points AS (
+  SELECT event_id, 'device_telemetry' AS measurement,
+         map_from_entries(list_filter([('site_id', CAST(site_id AS VARCHAR)), ('asset_id', asset_id),
+                                       ('metric_name', metric_name), ('device_class', device_class)],
+                                      lambda x: x[2] IS NOT NULL)) AS tags,
+         {'value': value, 'quality': quality_flag, 'site_location': coalesce(site_location, 'UNKNOWN')} AS fields,
+         event_ts AS time
+  FROM (SELECT *, row_number() OVER (PARTITION BY site_id, asset_id, metric_name, device_class, event_ts
+                                     ORDER BY seq DESC) AS k FROM enriched) WHERE k = 1)"""
+
+TO_POINTS_SQL = "WITH " + _ENRICHED + _POINTS + "\nSELECT * FROM points"
+
+HOT_STORE_STREAM_SQL = TO_POINTS_SQL
+
+WRITE_POINTS_SQL = TO_POINTS_SQL
+
+APPLY_RETENTION_SQL = "WITH " + _ENRICHED + _POINTS + "\nSELECT * FROM points WHERE time >= 1793664000000 - 604800000"
+
+QUERY_SERIES_SQL = "WITH " + _ENRICHED + _POINTS + """
+SELECT time, tags['metric_name'] AS metric_name, 'value' AS field, fields.value AS value FROM points
+WHERE tags['asset_id'] = 's003-tur-h00001' AND time >= 1793232000000 AND time < 1793253600000
+  AND fields.value IS NOT NULL
+UNION ALL
+SELECT time, tags['metric_name'], 'quality', CAST(fields.quality AS DOUBLE) FROM points
+WHERE tags['asset_id'] = 's003-tur-h00001' AND time >= 1793232000000 AND time < 1793253600000
+  AND fields.quality IS NOT NULL"""
+
+SEQUENCE_ALERT_STREAM_SQL = "WITH " + _ENRICHED + _LATE + "," + _BREACH_ROWS.format(src="on_time") + "," + _SEQUENCE
+
 QUERIES = {
     "filter_topic": FILTER_TOPIC_SQL,
     "parse_telemetry": PARSE_TELEMETRY_SQL,
@@ -539,4 +573,10 @@ QUERIES = {
     "failure_risk_stream": FAILURE_RISK_STREAM_SQL,
     "detector_alerts": DETECTOR_ALERTS_SQL,
     "detector_alert_decisions": DETECTOR_ALERT_DECISIONS_SQL,
+    "to_points": TO_POINTS_SQL,
+    "hot_store_stream": HOT_STORE_STREAM_SQL,
+    "write_points": WRITE_POINTS_SQL,
+    "apply_retention": APPLY_RETENTION_SQL,
+    "query_series": QUERY_SERIES_SQL,
+    "sequence_alert_stream": SEQUENCE_ALERT_STREAM_SQL,
 }

@@ -46,9 +46,9 @@ def _norm(value, digits: int):
         return value.isoformat()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
     if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v, digits)) for k, v in value.asDict().items()))
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if hasattr(value, "item"):
         return _norm(value.item(), digits)
