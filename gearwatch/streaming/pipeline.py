@@ -1,7 +1,8 @@
 """The telemetry pipeline as one checkpointed streaming query.
 
 Device messages -> topic filter and payload check (stateless) -> first
-arrival per event id (keyed state with a time-to-live) -> ``foreachBatch``:
+arrival per event id (keyed state in the state store for the redelivery
+horizon) -> ``foreachBatch``:
 clamp, per-device lateness, as-of enrichment against the registry as it is
 now (re-read every micro-batch, so registry changes apply while running),
 then the lake, the quarantine and the late audit table, and the enabled
@@ -21,12 +22,10 @@ late.  ``flush`` releases what is still held when the input ends.
 from __future__ import annotations
 
 import os
-from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from gearwatch.functions.epoch import HOUR_MS, MINUTE_MS, floor_ms
 from gearwatch.operators import ewma as ewma_ops
@@ -43,38 +42,36 @@ DEDUP_TTL_MS = 24 * HOUR_MS
 BATCH = lake.BATCH_COLUMN
 
 
-def first_arrival_processor(horizon_ms: int = DEDUP_TTL_MS) -> StatefulProcessor:
-    """A processor that emits the first arrival (smallest seq) of each key once and drops
-    later arrivals.
+def first_arrival_function(horizon_ms: int = DEDUP_TTL_MS):
+    """A grouped-state function that emits the first arrival (smallest seq) of each key once
+    and drops later arrivals.
 
-    The state is one ``seq`` per key.  An event-time timer on ingest time
-    clears it ``horizon_ms`` after the first arrival, bounding the store to
-    the keys of one redelivery horizon.  The class is built here so that it
-    travels to the Python workers with its code."""
+    The state is one ``seq`` per key; an event-time timeout on ingest time
+    removes it ``horizon_ms`` after the first arrival, bounding the store to
+    the keys of one redelivery horizon.  State travels with each group's
+    Arrow batch, so no call leaves the Python worker per key."""
 
-    class FirstArrival(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.handle = handle
-            self.seen = handle.getValueState("seen", "seq bigint")
-
-        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-            frames = [f for f in rows if len(f)]
-            if self.seen.exists() or not frames:
-                return
-            batch = pd.concat(frames, ignore_index=True)
-            first = batch.loc[[batch["seq"].idxmin()]]
-            self.seen.update((int(first["seq"].iloc[0]),))
-            self.handle.registerTimer(int(first["ingest_ts"].iloc[0]) + horizon_ms)
-            yield first.drop(columns=[c for c in first.columns if c in ("_key", "_ingest_time")])
-
-        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            self.seen.clear()
-            return iter(())
-
-        def close(self) -> None:
-            pass
+    def first_arrival(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            return
+        best = None
+        for frame in frames:
+            if len(frame) == 0:
+                continue
+            row = frame.iloc[[int(frame["seq"].to_numpy().argmin())]]
+            if best is None or int(row["seq"].iloc[0]) < int(best["seq"].iloc[0]):
+                best = row
+        if best is None:
+            return
+        state.update((int(best["seq"].iloc[0]),))
+        expiry = int(best["ingest_ts"].iloc[0]) + horizon_ms
+        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1, 1))
+        yield best
 
-    return FirstArrival()
+    return first_arrival
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple = ()) -> None:
@@ -341,8 +338,9 @@ class TelemetryPipeline:
 
     def __init__(self, root: str, registry_dir: str, branches: tuple = (), delay_ms: int = ingest.LATE_DELAY_MS,
                  max_skew_ms: int = ingest.MAX_SKEW_MS, dedup_horizon_ms: int = DEDUP_TTL_MS,
-                 arrival_slack: str = "1 hour"):
+                 arrival_slack: str = "1 hour", exact_first_arrival: bool = False):
         self.root = root
+        self.exact_first_arrival = exact_first_arrival
         self.dedup_horizon_ms = dedup_horizon_ms
         self.arrival_slack = arrival_slack
         self.registry_dir = registry_dir
@@ -360,17 +358,30 @@ class TelemetryPipeline:
 
     def deduplicated(self, messages: DataFrame) -> DataFrame:
         """Matching deliveries, checked, with the first arrival kept per event id (valid rows)
-        or per seq (rejects)."""
+        or per seq (rejects).
+
+        By default Spark's ``dropDuplicatesWithinWatermark`` keeps state in the
+        JVM state store for the redelivery horizon of ingest time.  It keeps the
+        first row it meets for a key, which is the smallest ``seq`` when each
+        trigger's log segment is read in order by one task (segments below
+        the file split size, as the log writers produce them).  With
+        ``exact_first_arrival`` a grouped-state function picks the smallest
+        ``seq`` within the micro-batch whatever the split, at a per-key Python
+        cost."""
         checked = ingest.with_payload_check(messages.where(ingest.topic_matches(F.col("topic")))
                                             .withColumn("topic_site_id", ingest.topic_site_id(F.col("topic"))))
         keyed = (checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
                  .withColumn("_key", F.when(F.col("reason").isNull(), F.concat(F.lit("e:"), F.col("event_id")))
                              .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))))
-        timed = (keyed.withColumn("_ingest_time", F.timestamp_millis(F.col("ingest_ts")))
-                 .withWatermark("_ingest_time", self.arrival_slack))
-        return timed.groupBy("_key").transformWithStateInPandas(
-            statefulProcessor=first_arrival_processor(self.dedup_horizon_ms),
-            outputStructType=keyed.drop("_key").schema, outputMode="Append", timeMode="EventTime")
+        timed = keyed.withColumn("_ingest_time", F.timestamp_millis(F.col("ingest_ts")))
+        if self.exact_first_arrival:
+            firsts = timed.withWatermark("_ingest_time", self.arrival_slack).groupBy("_key").applyInPandasWithState(
+                first_arrival_function(self.dedup_horizon_ms), outputStructType=timed.schema,
+                stateStructType="seq bigint", outputMode="append", timeoutConf="EventTimeTimeout")
+        else:
+            horizon = f"{self.dedup_horizon_ms // 1000} seconds"
+            firsts = timed.withWatermark("_ingest_time", horizon).dropDuplicatesWithinWatermark(["_key"])
+        return firsts.drop("_key", "_ingest_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -402,8 +413,9 @@ class TelemetryPipeline:
         spark = messages.sparkSession
         checkpoint_root(spark)
         ship_package(spark)
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         writer = (self.deduplicated(messages).writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
