@@ -66,8 +66,10 @@ def detect_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detector_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = enrich_as_of(spark, tables_dir)
-    breaches = rules.threshold_breaches(enriched)
+    """EWMA, threshold and sequence alerts together.  The enriched readings feed three
+    detectors, so they are checkpointed once instead of being parsed three times."""
+    enriched = enrich_as_of(spark, tables_dir).checkpoint(eager=True)
+    breaches = rules.threshold_breaches(enriched).checkpoint(eager=True)
     return rules.detector_alerts(ewma_ops.ewma_alerts(ewma_ops.ewma(enriched)), breaches,
                                  rules.detect_sequence(breaches))
 
@@ -118,6 +120,11 @@ def suppressed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_ops.suppressed_counts(alert_decisions(spark, tables_dir))
 
 
+def alert_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storms of the alert service's decisions: start, end, alerts and pages per storm."""
+    return alert_ops.alert_storms(alert_decisions(spark, tables_dir))
+
+
 def alert_storm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_ops.alert_storm_report(alert_decisions(spark, tables_dir))
 

@@ -521,6 +521,20 @@ WHERE tags['asset_id'] = 's003-tur-h00001' AND time >= 1793232000000 AND time <
 
 SEQUENCE_ALERT_STREAM_SQL = "WITH " + _ENRICHED + _LATE + "," + _BREACH_ROWS.format(src="on_time") + "," + _SEQUENCE
 
+ALERT_STORMS_SQL = "WITH RECURSIVE " + _ALERTS + "," + _SUPPRESS.format(src="kept_alerts") + """,
+decided_alerts AS (SELECT a.*, d.paged FROM kept_alerts a JOIN decided d ON d.seq = a.seq),
+gaps AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY asset_id, rule_id ORDER BY "timestamp", seq, event_id) AS prev
+  FROM decided_alerts),
+storms AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR "timestamp" - prev >= 300000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY asset_id, rule_id ORDER BY "timestamp", seq, event_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS storm
+  FROM gaps)
+SELECT asset_id, rule_id, min("timestamp") AS storm_start, max("timestamp") AS storm_end, count(*) AS alerts,
+       count(*) FILTER (WHERE paged) AS paged
+FROM storms GROUP BY asset_id, rule_id, storm"""
+
 QUERIES = {
     "filter_topic": FILTER_TOPIC_SQL,
     "parse_telemetry": PARSE_TELEMETRY_SQL,
@@ -579,4 +593,5 @@ QUERIES = {
     "apply_retention": APPLY_RETENTION_SQL,
     "query_series": QUERY_SERIES_SQL,
     "sequence_alert_stream": SEQUENCE_ALERT_STREAM_SQL,
+    "alert_storms": ALERT_STORMS_SQL,
 }

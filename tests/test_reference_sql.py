@@ -16,7 +16,7 @@ BATCH_QUERIES = [
     "exclude_planned_outages", "suppress_alert_storms", "suppressed_counts", "alert_storm_report", "ewma",
     "ewma_final_state", "ewma_alerts", "ewma_alerts_prior", "wear_score", "scan_lake", "write_scores",
     "late_window_repair", "failure_risk_batch", "detector_alerts", "detector_alert_decisions", "to_points",
-    "apply_retention", "query_series",
+    "apply_retention", "query_series", "alert_storms",
 ]
 
 
