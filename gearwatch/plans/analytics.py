@@ -171,8 +171,8 @@ def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows of the partly expired day are filtered on read."""
     from gearwatch.sinks import hot
     path = os.path.join(new_work_dir(spark, "hot"), "points")
-    points = to_points(spark, tables_dir).withColumn("_seq", F.lit(0).cast("bigint"))
-    hot.upsert_points(spark, points, path, exists=False)
+    points = point_ops.to_points(enrich_as_of(spark, tables_dir), keep_seq=True)
+    hot.write_points_batch(points, path, 0)
     days = {r["day"] for r in spark.read.parquet(path).select("day").distinct().collect()}
     hot.drop_expired_days(spark, path, RETENTION_AS_OF_MS, point_ops.RETENTION_MS, days)
     return point_ops.apply_retention(hot.read_points(spark, path), RETENTION_AS_OF_MS)
@@ -188,6 +188,6 @@ def publish_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     predictions = failure_risk(spark, tables_dir).checkpoint(eager=True)
     complete = predictions.where(F.col("action").isNotNull())
     hot_path = os.path.join(new_work_dir(spark, "prediction-points"), "points")
-    hot.upsert_points(spark, point_ops.prediction_points(complete).withColumn("_seq", F.lit(0).cast("bigint")),
-                      hot_path, exists=False)
+    hot.write_points_batch(point_ops.prediction_points(complete).withColumn("_seq", F.lit(0).cast("bigint")),
+                           hot_path, 0)
     return _published(spark, topics.publish_predictions(predictions), "prediction_topic")

@@ -107,8 +107,8 @@ def failure_risk_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.dirname(lake_path)
     topics.write_records(topics.publish_predictions(predictions), os.path.join(out, "prediction_topic"))
     complete = predictions.where(F.col("action").isNotNull())
-    hot.upsert_points(spark, point_ops.prediction_points(complete).withColumn("_seq", F.lit(0).cast("bigint")),
-                      os.path.join(out, "hot"), exists=False)
+    hot.write_points_batch(point_ops.prediction_points(complete).withColumn("_seq", F.lit(0).cast("bigint")),
+                           os.path.join(out, "hot"), 0)
     return predictions
 
 
@@ -152,11 +152,9 @@ def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "points")
     points = point_ops.to_points(enriched(spark, tables_dir), keep_seq=True)
     hot_path = os.path.join(work, "hot")
-    state = {"written": False}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hot.upsert_points(spark, batch, hot_path, exists=state["written"] or os.path.exists(hot_path))
-        state["written"] = True
+        hot.write_points_batch(batch, hot_path, batch_id)
 
     def start(source: str, checkpoint: str):
         stream = read_stream(spark, source, points.schema)

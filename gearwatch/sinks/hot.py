@@ -1,4 +1,4 @@
-"""The hot time-series store: a day-partitioned points table written in bounded batches."""
+"""The hot time-series store: an append-only, day-partitioned points table written in bounded batches."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch.functions.epoch import utc_date
+from gearwatch.sinks.lake import BATCH_COLUMN as BATCH
 from gearwatch.sinks.lake import write_partitions
 
 HOT_BATCH_POINTS = 1000
@@ -17,32 +18,27 @@ def with_day(points: DataFrame) -> DataFrame:
     return points.withColumn("day", utc_date(F.col("time")))
 
 
-def upsert_points(spark: SparkSession, points: DataFrame, hot_path: str, exists: bool,
-                  batch_points: int = HOT_BATCH_POINTS) -> None:
-    """Write points so that a later point of the same series and time replaces the earlier one.
+def write_points_batch(points: DataFrame, hot_path: str, batch_id: int,
+                       batch_points: int = HOT_BATCH_POINTS) -> None:
+    """Append one batch of points (with their ``_seq``) to the hot table.
 
-    Only the day partitions touched by ``points`` are read, merged (largest seq
-    wins) and replaced; no file holds more than ``batch_points`` points."""
-    new = with_day(points)
-    if exists:
-        days = [r["day"] for r in new.select("day").distinct().collect()]
-        old = spark.read.parquet(hot_path).where(F.col("day").isin(days))
-        merged = old.unionByName(new)
-    else:
-        merged = new
-    key = [F.col("measurement"), F.to_json(F.col("tags")).alias("_tags"), F.col("time")]
-    # Map order is fixed by construction, so its JSON text identifies the tag set.
-    latest = (merged.groupBy(*key).agg(F.max_by(F.struct("event_id", "tags", "fields", "day", "_seq"),
-                                                F.col("_seq")).alias("_p"))
-              .select(F.col("_p.event_id").alias("event_id"), "measurement", F.col("_p.tags").alias("tags"),
-                      F.col("_p.fields").alias("fields"), "time", F.col("_p.day").alias("day"),
-                      F.col("_p._seq").alias("_seq")))
-    # The merge reads the partitions it replaces, so it is checkpointed first.
-    write_partitions(latest.checkpoint(eager=True), hot_path, ["day"], max_records_per_file=batch_points)
+    Each batch owns partition ``(day, ingest_batch)`` and replaces it on a
+    retry, so a restart neither loses nor repeats points; no file holds more
+    than ``batch_points`` points.  Nothing already written is read or
+    rewritten: a later point of the same series and time wins when read."""
+    rows = with_day(points).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    write_partitions(rows, hot_path, ["day", BATCH], max_records_per_file=batch_points)
 
 
 def read_points(spark: SparkSession, hot_path: str) -> DataFrame:
-    return spark.read.parquet(hot_path).drop("_seq", "day")
+    """The hot table: one point per (measurement, tags, time), the largest seq winning."""
+    raw = spark.read.parquet(hot_path)
+    # Tag maps are built with a fixed key order, so their JSON text identifies the tag set.
+    key = [F.col("measurement"), F.to_json(F.col("tags")).alias("_tags"), F.col("time")]
+    latest = raw.groupBy(*key).agg(F.max_by(F.struct("event_id", "tags", "fields"),
+                                            F.struct("_seq", BATCH)).alias("_p"))
+    return latest.select(F.col("_p.event_id").alias("event_id"), "measurement", F.col("_p.tags").alias("tags"),
+                         F.col("_p.fields").alias("fields"), "time")
 
 
 def drop_expired_days(spark: SparkSession, hot_path: str, as_of_ms: int, keep_ms: int, own_days: set) -> list:

@@ -257,12 +257,9 @@ class HotStoreBranch:
 
     def __init__(self, root: str):
         self.out = os.path.join(root, "points")
-        self.written = False
 
     def process(self, enriched: DataFrame, marks: DataFrame, batch_id: int) -> None:
-        spark = enriched.sparkSession
-        exists = os.path.exists(self.out)
-        hot.upsert_points(spark, point_ops.to_points(enriched, keep_seq=True), self.out, exists)
+        hot.write_points_batch(point_ops.to_points(enriched, keep_seq=True), self.out, batch_id)
 
     def flush(self, spark: SparkSession, batch_id: int) -> None:
         pass
