@@ -41,9 +41,11 @@ def _replay(spark: SparkSession, table: DataFrame, order_col: str, work: str, st
         query.awaitTermination()
 
 
-def run_pipeline(spark: SparkSession, tables_dir: str, branches: tuple = ()) -> TelemetryPipeline:
+def run_pipeline(spark: SparkSession, tables_dir: str, branches: tuple = (),
+                 exact_first_arrival: bool = False) -> TelemetryPipeline:
     work = new_work_dir(spark, "pipeline")
-    pipeline = TelemetryPipeline(os.path.join(work, "out"), tables_dir, branches)
+    pipeline = TelemetryPipeline(os.path.join(work, "out"), tables_dir, branches,
+                                 exact_first_arrival=exact_first_arrival)
     messages = tables.device_messages(spark, tables_dir)
 
     def start(source: str, checkpoint: str):

@@ -85,3 +85,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("gearwatch", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None):
+    """The Parquet table at ``path``, or None when nothing readable is there.
+
+    Works on any file system Spark can read, unlike local file checks."""
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        df = reader.parquet(path)
+        if schema is None:
+            df.schema
+        return df
+    except AnalysisException:
+        return None

@@ -9,12 +9,12 @@ rows twice.
 from __future__ import annotations
 
 import math
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch.functions.epoch import utc_date
+from gearwatch.session import read_if_exists
 
 COMPACT_MAX_BYTES = 536_870_912
 BATCH_COLUMN = "ingest_batch"
@@ -93,8 +93,9 @@ def compact_files(spark: SparkSession, source_path: str, compacted_path: str,
         source = source.where(F.col("event_date") < F.lit(closed_before))
     before = _file_stats(source).collect()
     done = set()
-    if os.path.isdir(compacted_path):
-        done = {r["event_date"] for r in spark.read.parquet(compacted_path).select("event_date").distinct().collect()}
+    existing = read_if_exists(spark, compacted_path)
+    if existing is not None:
+        done = {r["event_date"] for r in existing.select("event_date").distinct().collect()}
     todo = [r for r in before if r["event_date"] not in done]
     if todo:
         # Rewritten files drop the per-file overhead of the small ones, so the byte total is an upper
@@ -115,9 +116,10 @@ def compact_files(spark: SparkSession, source_path: str, compacted_path: str,
         write_partitions(rewritten, compacted_path, ["event_date"], max_records_per_file=cap)
     report = spark.createDataFrame([(r["event_date"], r["rows"], r["files"]) for r in before],
                                    "event_date date, rows bigint, files_before bigint")
-    if not os.path.isdir(compacted_path):
+    compacted = read_if_exists(spark, compacted_path)
+    if compacted is None:
         return report.withColumn("files_after", F.col("files_before"))
-    after = _file_stats(spark.read.parquet(compacted_path)).select("event_date", F.col("files").alias("files_after"))
+    after = _file_stats(compacted).select("event_date", F.col("files").alias("files_after"))
     return report.join(after, "event_date", "left").select(
         "event_date", "rows", "files_before", F.coalesce("files_after", "files_before").alias("files_after"))
 

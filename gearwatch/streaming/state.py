@@ -14,6 +14,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gearwatch.session import read_if_exists
+
 
 class SlotState:
     def __init__(self, root: str, schema: str):
@@ -26,9 +28,9 @@ class SlotState:
     def _owners(self, spark: SparkSession) -> dict:
         owners = {}
         for index in (0, 1):
-            marker = os.path.join(self._slot(index), "_owner")
-            if os.path.exists(os.path.join(marker, "_SUCCESS")):
-                row = spark.read.parquet(marker).first()
+            marker = read_if_exists(spark, os.path.join(self._slot(index), "_owner"))
+            if marker is not None:
+                row = marker.first()
                 owners[index] = row["batch"] if row else None
         return owners
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gearwatch.plans import reference, streams
+from gearwatch.sinks import lake
 from tests.support import diff, duck, duck_rows, same_rows, spark_rows
 
 
@@ -16,3 +17,12 @@ def test_stream_matches_reference_sql(spark, data_dir, name):
     left = spark_rows(df)
     right = duck_rows(duck(tables_dir), reference.QUERIES[name], df.columns)
     assert same_rows(left, right), diff(left, right)
+
+
+def test_exact_first_arrival_mode_matches_reference_sql(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    pipeline = streams.run_pipeline(spark, tables_dir, exact_first_arrival=True)
+    df = lake.read_lake(spark, pipeline.lake)
+    left = spark_rows(df)
+    right = duck_rows(duck(tables_dir), reference.QUERIES["telemetry_ingest_stream"], df.columns)
+    assert same_rows(left, right), diff(left, right)
