@@ -23,7 +23,3 @@ def utc_date(ts_ms: Column) -> Column:
 def to_ms(ts: Column) -> Column:
     """Epoch milliseconds of a TIMESTAMP."""
     return F.unix_millis(ts)
-
-
-def to_timestamp(ts_ms: Column) -> Column:
-    return F.timestamp_millis(ts_ms)

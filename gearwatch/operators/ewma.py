@@ -117,6 +117,7 @@ def _summaries(keys: list[str], alpha: float, beta: float, window_rows: int):
         first_key = last_key = None
         runs = 0
         count = 0
+        seeded = False
         n = 0
         m = v = 0.0
         tail: list[float] = []
@@ -139,25 +140,25 @@ def _summaries(keys: list[str], alpha: float, beta: float, window_rows: int):
                     if first_key is None:
                         first_key = key
                     last_key = key
-                    count, n, m, v, tail = 0, 0, 0.0, 0.0, []
+                    count, n, m, v, tail, seeded = 0, 0, 0.0, 0.0, [], False
                 chunk = vals[start:stop]
                 part = None if init is None else tuple(a[start:stop] for a in init)
                 *_, (n, m, v) = _run_series(chunk, n, m, v, alpha, beta, part)
                 readings = len(chunk) if part is None else int((~part[0]).sum())
                 count += readings
-                if count <= window_rows and (part is None or not part[0].any()):
+                # A run that starts from a saved state is exact on its own and needs no replayable tail.
+                seeded = seeded or (part is not None and bool(part[0].any()))
+                if count <= window_rows and not seeded:
                     tail.extend(chunk.tolist())
                 else:
                     tail = []
-                    if count <= window_rows:
-                        count = window_rows + 1 + count
                 rows += len(chunk)
                 start = stop
         if pid is None:
             return
         yield pd.DataFrame({"pid": [pid], "rows": [rows], "first_key": [first_key], "last_key": [last_key],
                             "single_run": [runs == 1], "last_count": [count], "last_n": [n], "last_mean": [m],
-                            "last_var": [v], "last_tail": [tail if count <= window_rows else None]})
+                            "last_var": [v], "last_tail": [tail if count <= window_rows and not seeded else None]})
     return summarize
 
 

@@ -122,7 +122,3 @@ def compact_files(spark: SparkSession, source_path: str, compacted_path: str,
     after = _file_stats(compacted).select("event_date", F.col("files").alias("files_after"))
     return report.join(after, "event_date", "left").select(
         "event_date", "rows", "files_before", F.coalesce("files_after", "files_before").alias("files_after"))
-
-
-def read_compacted(spark: SparkSession, compacted_path: str) -> DataFrame:
-    return spark.read.parquet(compacted_path)

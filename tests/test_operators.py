@@ -329,3 +329,9 @@ def test_wear_bands_and_risk(spark):
     risk = {r.asset_id: (r.time_to_failure_hours, r.risk_probability, r.action) for r in scoring.failure_risk(feats).collect()}
     assert risk == {"a": (240.0, 0.02, "OPERATE_NORMAL"), "b": (8.5, 0.94, "SCHEDULE_MAINTENANCE"),
                     "c": (8.5, 0.94, "SCHEDULE_MAINTENANCE"), "d": (None, None, None)}
+
+
+def test_with_event_time_adds_timestamp(spark):
+    df = spark.createDataFrame([("a", 1_793_232_000_000)], "asset_id string, event_ts bigint")
+    row = ingest.with_event_time(df).collect()[0]
+    assert row.event_time.isoformat().startswith("2026-10-29T00:00")
