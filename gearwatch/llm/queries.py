@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.llm import bpe
+from gearwatch.llm import bpe, neighbours, topk
 from gearwatch.sources.tables import table_path
 
 #: A context length that texts are checked against.
@@ -34,3 +34,16 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document, whether it exceeds the context length, and how many characters fit."""
     counts = bpe.count_tokens(documents(spark, tables), token_file("byte_bpe_50k.json"), CONTEXT_TOKENS)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "fits_chars")
+
+
+def similar_vectors_exact(spark: SparkSession, tables: str) -> DataFrame:
+    """The five highest inner products, in steps of 1/256 of each component, for every fiftieth vector."""
+    vectors = spark.read.parquet(table_path(tables, "embeddings"))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return topk.top_k(vectors.where(finite).withColumn("embedding", steps), F.col("id") % 50 == 0)
+
+
+def similar_vectors_learned(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors found by cosine for every fiftieth vector."""
+    return neighbours.nearest(spark.read.parquet(table_path(tables, "embeddings")), F.col("id") % 50 == 0)
