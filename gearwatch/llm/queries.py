@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.llm import bpe, neighbours, topk
+from gearwatch.llm import bpe, langid, mixing, neighbours, topk
 from gearwatch.sources.tables import table_path
 
 #: A context length that texts are checked against.
@@ -47,3 +47,15 @@ def similar_vectors_exact(spark: SparkSession, tables: str) -> DataFrame:
 def similar_vectors_learned(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest vectors found by cosine for every fiftieth vector."""
     return neighbours.nearest(spark.read.parquet(table_path(tables, "embeddings")), F.col("id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones; the rest are held out."""
+    docs = documents(spark, tables).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = langid.fit(docs.where(~F.col("held_out")))
+    return langid.predict(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a training mix takes from each document, with sources weighing 1, 2 and 3 in turn."""
+    return mixing.mix(documents(spark, tables), lambda number: number % 3 + 1).select("doc_id", "size", "source_size", "target", "taken")
