@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.llm.memo import Memo
 from gearwatch.session import ship_package
 
 #: How texts are split before merging: contractions, then runs of letters, digits, other signs and white space.
@@ -27,25 +28,9 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: The same for ASCII texts, for which the standard module takes half the time.
 SPLIT_ASCII = re.compile(SPLIT.pattern.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9").replace(" ?A-Za-z+| ?0-9+", " ?[A-Za-z]+| ?[0-9]+"), re.ASCII)
 SPACES = regex.compile(r"\s\s+")
-#: Entries that a worker remembers before it starts anew.
-MEMO_ENTRIES = 300_000
 ROWS_AT_ONCE = 512
 
 
-class Memo(dict):
-    """Remembers a function's results, and forgets all of them when there are ``MEMO_ENTRIES``."""
-
-    def __init__(self, function: Callable):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
-
-
 class Vocabulary:
     """Tokens as Latin-1 strings with their ids, and the rank of each merge of two tokens."""
 

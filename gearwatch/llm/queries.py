@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.llm import bpe, langid, mixing, neighbours, topk
+from gearwatch.llm import bpe, jaccard, langid, mixing, neighbours, topk
 from gearwatch.sources.tables import table_path
 
 #: A context length that texts are checked against.
@@ -59,3 +59,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a training mix takes from each document, with sources weighing 1, 2 and 3 in turn."""
     return mixing.mix(documents(spark, tables), lambda number: number % 3 + 1).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard.similar_documents(documents(spark, tables))
