@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.llm import bpe, jaccard, langid, mixing, neighbours, topk
+from gearwatch.llm import bpe, jaccard, langid, mixing, neighbours, passages, topk
 from gearwatch.sources.tables import table_path
 
 #: A context length that texts are checked against.
@@ -64,3 +64,8 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard.similar_documents(documents(spark, tables))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with others, and the spans to remove from them."""
+    return passages.repeated_passages(documents(spark, tables))

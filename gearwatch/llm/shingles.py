@@ -18,11 +18,11 @@ def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``size`` words; A-Z are lower-cased, ASCII white space divides words.
+def shingle_runs(data: bytes, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words; A-Z are lower-cased, ASCII white space divides words.
 
     Fewer words make one shingle of all of them; no word makes none."""
-    words = (text or "").encode().lower().split()
+    words = data.lower().split()
     hashes = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
     length = min(size, len(words))
     if not length:
@@ -31,7 +31,12 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     total = np.full(runs, length, np.uint64)
     for n in range(length):
         total = mixed(total ^ hashes[n:n + runs])
-    return np.unique(total)
+    return total
+
+
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles."""
+    return np.unique(shingle_runs((text or "").encode(), size))
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
