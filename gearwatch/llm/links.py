@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.llm.tables import stored
 from gearwatch.session import ship_package
 
 
@@ -42,19 +43,19 @@ def shared_keys(keys: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """(id, group) for each id of the (a, b) links, where ``group`` is the smallest id that links lead to.
 
-    Each round every id joins the neighbour whose hash is smallest, and links between joined ids are merged.  With new
-    hashes each round, a chain of n links takes about log n rounds."""
-    edges = links.select("a", "b").where("a != b").distinct().checkpoint()
-    labels = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("top", F.col("id")).checkpoint()
+    Each round every id joins its smallest neighbour, and links between joined ids are merged.  Every other round
+    compares new hashes instead of ids.  Stars around their smallest id so take one round, and long chains halve."""
+    edges = stored(links.select("a", "b").where("a != b").distinct())
+    labels = stored(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("top", F.col("id")))
     turn = 0
     while not edges.isEmpty():
         turn += 1
-        rank = lambda name: F.struct(F.xxhash64(F.lit(turn), name).alias("hash"), F.col(name).alias("id"))
+        rank = lambda name: F.struct((F.lit(0) if turn % 2 else F.xxhash64(F.lit(turn), name)).alias("hash"), F.col(name).alias("id"))
         both = edges.select("a", "b").union(edges.select("b", "a"))
-        to = both.groupBy("a").agg(F.min(rank("b")).alias("near")).select(F.col("a").alias("top"), F.least("near", rank("a"))["id"].alias("to")).checkpoint()
-        labels = labels.join(to, "top", "left").select("id", F.coalesce("to", "top").alias("top")).checkpoint()
+        to = stored(both.groupBy("a").agg(F.min(rank("b")).alias("near")).select(F.col("a").alias("top"), F.least("near", rank("a"))["id"].alias("to")))
+        labels = stored(labels.join(to, "top", "left").select("id", F.coalesce("to", "top").alias("top")))
         ends = edges.join(to.toDF("a", "x"), "a").join(to.toDF("b", "y"), "b").where("x != y")
-        edges = ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
+        edges = stored(ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     least = labels.groupBy("top").agg(F.min("id").alias("group"))
     return labels.join(least, "top").select("id", "group")
 
@@ -76,17 +77,17 @@ def similar_groups(members: DataFrame, texts: DataFrame, same: Callable[[str, st
 
     ``members`` are checkpointed rows of ``shared_keys``, ``texts`` is (id, text).  ``same`` decides on a pair."""
     near = members.select("id").union(members.select("rep")).distinct()
-    own = texts.join(near, "id", "leftsemi").checkpoint()
+    own = stored(texts.join(near, "id", "leftsemi"))
     stars = members.where("id != rep").select(F.col("rep").alias("a"), F.col("id").alias("b")).distinct()
-    links = checked(stars, own, same).checkpoint()
-    groups = components(links).checkpoint()
+    links = stored(checked(stars, own, same))
+    groups = stored(components(links))
 
     held = members.select("key", "id").union(members.select("key", "rep")).distinct()
     placed = held.join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group"))
     per_group = placed.groupBy("key", "group").count()
     several = per_group.groupBy("key").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1").select("key", "main")
-    open_keys = placed.join(several, "key").checkpoint()
+    open_keys = stored(placed.join(several, "key"))
     apart = open_keys.where("group != main").select("key", F.col("id").alias("x"), F.col("group").alias("own"))
     crossed = apart.join(open_keys, "key").where("own != group").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    more = checked(crossed.join(stars, ["a", "b"], "leftanti"), own, same).checkpoint()
-    return groups if more.isEmpty() else components(links.union(more))
+    more = stored(checked(crossed.join(stars, ["a", "b"], "leftanti"), own, same))
+    return groups if more.isEmpty() else components(groups.select(F.col("group").alias("a"), F.col("id").alias("b")).union(more))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.llm.tables import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -46,7 +48,7 @@ def mix(docs: DataFrame, weight: Callable[[int], float], most: int = 3, id_col:
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     own = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), F.col(text_col).alias("text"))
     chance = (F.pmod(F.xxhash64("id"), F.lit(1 << 52)) + 1) / float(1 << 52)
-    sized = own.select("id", "source", "size", (-F.log(chance) / F.coalesce(prose_weight(F.col("text"), F.col("size")), F.lit(1.0))).alias("key")).checkpoint()
+    sized = stored(own.select("id", "source", "size", (-F.log(chance) / F.coalesce(prose_weight(F.col("text"), F.col("size")), F.lit(1.0))).alias("key")))
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).limit(max_sources + 1).collect()
     if len(totals) > max_sources:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch.llm import blocks
+from gearwatch.llm.tables import stored
 from gearwatch.session import ship_package
 
 
@@ -124,11 +125,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, parts: int = 16, probes: i
     ``sample``.  Vectors that are null, empty, zero or hold null or non-finite components take no part.  Large parts
     are split, so that no task holds more than about ``rows_per_part`` vectors.  A query whose parts hold too few
     vectors is sent to all of them.  Repeated rows count as often as they occur."""
-    own = blocks.usable(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0)).repartition("id").checkpoint()
+    own = stored(blocks.usable(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0)).repartition("id"))
     weights = learn_partitions(own, parts, sample)
     if weights is None:
         return own.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    filed = routed(own, weights, weights.shape[1]).checkpoint()
+    filed = stored(routed(own, weights, weights.shape[1]))
     sizes = {row["part"]: row["count"] for row in filed.groupBy(F.col("parts")[0].alias("part")).count().collect()}
     share = {p: -(-n // rows_per_part) for p, n in sizes.items()}
     first, total = {}, 0

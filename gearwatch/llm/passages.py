@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.llm import links
 from gearwatch.llm.shingles import mixed, overlap, shingle_runs, shingle_set
+from gearwatch.llm.tables import stored
 from gearwatch.session import ship_package
 
 #: Words of a paragraph, and of a shingle.
@@ -78,17 +79,17 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     dealt = own.mapInArrow(cut, "key long, digest long, doc long, start long, end long, shared boolean, again boolean").withColumn("apart", F.when(F.col("again"), F.xxhash64("doc", "start")).otherwise(F.lit(0)))
     over = "over (partition by key, apart order by doc, start)"
     marked = dealt.selectExpr("*", f"lag(doc) {over} as before", f"lead(doc) {over} as after")
-    found = marked.where("shared or before is not null or after is not null").select("key", "digest", "doc", "start", "end").checkpoint()
+    found = stored(marked.where("shared or before is not null or after is not null").select("key", "digest", "doc", "start", "end"))
 
-    kinds = found.groupBy("key", "digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc").alias("last_doc")).checkpoint()
-    varied = kinds.groupBy("key").agg(F.min(F.struct("first", "digest")).alias("lead"), F.count("*").alias("kinds")).where("kinds > 1")
-    members = kinds.join(varied, "key").select("key", F.col("digest").alias("id"), F.col("lead.digest").alias("rep"), "first").checkpoint()
+    kinds = stored(found.groupBy("key", "digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc").alias("last_doc")))
+    varied = kinds.groupBy("key").agg(F.min("digest").alias("rep"), F.count("*").alias("kinds")).where("kinds > 1")
+    members = stored(kinds.join(varied, "key").select("key", F.col("digest").alias("id"), "rep", "first"))
     places = members.groupBy("id").agg(F.min("first").alias("first")).select("id", "first.*")
     piece = F.expr("cast(substring(cast(text as binary), cast(start + 1 as int), cast(end - start as int)) as string)")
     texts = places.join(own, "doc").select("id", piece.alias("text"))
     groups = links.similar_groups(members.select("key", "id", "rep"), texts, lambda a, b: similar(a, b, percent))
 
-    placed = kinds.join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn("group", F.coalesce("group", "digest")).checkpoint()
+    placed = stored(kinds.join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn("group", F.coalesce("group", "digest")))
     repeated = placed.groupBy("group").agg(F.min("first").alias("kept"), F.max("last_doc").alias("last_doc")).where("kept.doc < last_doc").select("group", "kept")
     marks = placed.join(repeated, "group").select("key", "digest", "kept")
     spans = found.join(marks, ["key", "digest"]).withColumn("first", (F.col("doc") == F.col("kept.doc")) & (F.col("start") == F.col("kept.start")))
