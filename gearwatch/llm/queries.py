@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.llm import bpe, jaccard, langid, mixing, neighbours, passages, topk
+from gearwatch.llm import bpe, jaccard, langid, mixing, neighbours, passages, suffixes, topk
 from gearwatch.sources.tables import table_path
 
 #: A context length that texts are checked against.
@@ -69,3 +69,10 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that share a passage of 50 words or more with others, and the spans to remove from them."""
     return passages.repeated_passages(documents(spark, tables))
+
+
+def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of each document without the 100-byte strings that the corpus already held."""
+    found = suffixes.without_repeats(documents(spark, tables))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
