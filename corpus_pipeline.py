@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut the 100-byte strings that earlier documents hold; documents of nothing else are dropped."""
     cut = suffixes.without_repeats(docs, whole_characters=True).where("octet_length(kept) > 0 or n_bytes = 0")
-    texts = cut.select("doc_id", F.decode("kept", F.lit("UTF-8")).alias("text"))
+    texts = cut.select("doc_id", F.decode("kept", "UTF-8").alias("text"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
