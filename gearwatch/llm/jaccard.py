@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch.llm import links
-from gearwatch.llm.shingles import mixed, overlap, shingle_set
+from gearwatch.llm.shingles import mixed, shingle_set, similar
 from gearwatch.llm.tables import stored
 from gearwatch.session import ship_package
 
@@ -74,7 +74,3 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     sizes = found.where("size is not null").select("id", "size")
     return sizes.join(groups, "id", "left").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("group", "id").alias("component_id"))
 
-
-def similar(a: str, b: str, words: int, percent: int) -> bool:
-    common, union = overlap(shingle_set(a, words), shingle_set(b, words))
-    return 100 * common >= percent * union

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch.llm import links
-from gearwatch.llm.shingles import mixed, overlap, shingle_runs, shingle_set
+from gearwatch.llm.shingles import mixed, shingle_runs, similar
 from gearwatch.llm.tables import stored
 from gearwatch.session import ship_package
 
@@ -24,7 +24,7 @@ LENGTH, SHINGLE = 30, 5
 #: A paragraph starts at the smallest of so many neighbouring shingles: 20 + 30 words hold a whole one.
 SPACING = 20
 #: Hashes of a band: similar paragraphs agree in all of them with a probability of their similarity to this power.
-BAND_ROWS = 2
+BAND_ROWS = 3
 WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
@@ -47,11 +47,6 @@ def paragraphs(text: str) -> tuple[np.ndarray, ...]:
     return key.view(np.int64), mixed(digest).view(np.int64), starts[at], ends[at + LENGTH - 1]
 
 
-def similar(a: str, b: str, percent: int) -> bool:
-    common, union = overlap(shingle_set(a, SHINGLE), shingle_set(b, SHINGLE))
-    return 100 * common >= percent * union
-
-
 def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document that shares a passage with another one.
 
@@ -87,7 +82,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     places = members.groupBy("id").agg(F.min("first").alias("first")).select("id", "first.*")
     piece = F.expr("cast(substring(cast(text as binary), cast(start + 1 as int), cast(end - start as int)) as string)")
     texts = places.join(own, "doc").select("id", piece.alias("text"))
-    groups = links.similar_groups(members.select("key", "id", "rep"), texts, lambda a, b: similar(a, b, percent))
+    groups = links.similar_groups(members.select("key", "id", "rep"), texts, lambda a, b: similar(a, b, SHINGLE, percent))
 
     placed = stored(kinds.join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn("group", F.coalesce("group", "digest")))
     repeated = placed.groupBy("group").agg(F.min("first").alias("kept"), F.max("last_doc").alias("last_doc")).where("kept.doc < last_doc").select("group", "kept")

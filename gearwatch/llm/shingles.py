@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
 
@@ -39,7 +41,15 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(shingle_runs((text or "").encode(), size))
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """Sizes of the intersection and of the union of two sorted sets."""
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common, len(a) + len(b) - common
+@lru_cache(maxsize=64)
+def word_runs(text: str, size: int) -> frozenset[tuple[bytes, ...]]:
+    """The distinct shingles themselves, for exact comparisons."""
+    words = text.encode().lower().split()
+    return frozenset(zip(*(words[n:] for n in range(size)))) if len(words) >= size else frozenset([tuple(words)] if words else [])
+
+
+def similar(a: str, b: str, size: int, percent: int) -> bool:
+    """Whether two texts share at least ``percent`` % of their distinct shingles."""
+    first, second = word_runs(a, size), word_runs(b, size)
+    shared = len(first & second)
+    return 100 * shared >= percent * (len(first) + len(second) - shared)
