@@ -51,7 +51,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     """One row for each document that shares a passage with another one.
 
     Returns (``id_col``, n_passages, kept_in, n_removed, removed): the number of its repeated paragraphs, the documents
-    that hold the first copy of them, and the byte spans to remove, which are those that are not the first copy.  Two
+    that hold the first copy of them, and the byte spans to remove, which are those outside these documents.  Two
     paragraphs repeat each other when their five-word shingles have a Jaccard similarity of at least ``percent`` %, or
     when a chain of such paragraphs joins them.  Case is ignored.
 
@@ -87,7 +87,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     placed = stored(kinds.join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn("group", F.coalesce("group", "digest")))
     repeated = placed.groupBy("group").agg(F.min("first").alias("kept"), F.max("last_doc").alias("last_doc")).where("kept.doc < last_doc").select("group", "kept")
     marks = placed.join(repeated, "group").select("key", "digest", "kept")
-    spans = found.join(marks, ["key", "digest"]).withColumn("first", (F.col("doc") == F.col("kept.doc")) & (F.col("start") == F.col("kept.start")))
+    spans = found.join(marks, ["key", "digest"]).withColumn("first", F.col("doc") == F.col("kept.doc"))
     per_doc = spans.groupBy("doc").agg(F.count("*").alias("n_passages"), F.array_sort(F.collect_set("kept.doc")).alias("kept_in"),
                                        F.array_sort(F.collect_list(F.when(~F.col("first"), F.struct("start", "end")))).alias("spans"))
     joined = F.expr("""aggregate(spans, cast(array() as array<struct<start: bigint, end: bigint>>), (done, x) ->
