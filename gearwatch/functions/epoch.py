@@ -16,8 +16,8 @@ def floor_ms(ts_ms: Column, size_ms: int) -> Column:
 
 
 def utc_date(ts_ms: Column) -> Column:
-    """UTC calendar date of an epoch-ms time."""
-    return F.to_date(F.timestamp_millis(ts_ms))
+    """UTC calendar date of an epoch-ms time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(ts_ms / DAY_MS).cast("int"))
 
 
 def to_ms(ts: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gearwatch.schemas import CORRUPT
 
@@ -18,9 +19,14 @@ _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 
 def parse_payload(payload: Column, schema) -> Column:
-    """Parse JSON text into the fixed struct; malformed text sets the corrupt-record field."""
-    return F.from_json(payload, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                                         "allowNonNumericNumbers": "true"})
+    """Parse JSON text into the fixed struct; null or a set corrupt-record field marks malformed text.
+
+    The parser stops after the first complete value.  Text is therefore read as the only element of an array, so that
+    anything before or after one object makes it malformed."""
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema), {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true",
+        "allowSingleQuotes": "false"})
+    return F.when(payload.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(elements) == 1), F.get(elements, F.lit(0)))
 
 
 def is_malformed(parsed: Column) -> Column:

@@ -144,22 +144,9 @@ def merge_stats(stats: DataFrame, repaired: DataFrame) -> DataFrame:
 
 
 def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hot points written as a stream, at most 1,000 per file, with a restart halfway."""
+    """Hot points written to the hot store, at most 1,000 per file, and read back."""
     from gearwatch.plans.readings import enrich_as_of as enriched
-    from gearwatch.plans.streams import _replay
-    from gearwatch.streaming.sources import read_stream
 
-    work = new_work_dir(spark, "points")
-    points = point_ops.to_points(enriched(spark, tables_dir), keep_seq=True)
-    hot_path = os.path.join(work, "hot")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hot.write_points_batch(batch, hot_path, batch_id)
-
-    def start(source: str, checkpoint: str):
-        stream = read_stream(spark, source, points.schema)
-        return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True).start())
-
-    _replay(spark, points, "_seq", work, start, segments=4)
+    hot_path = os.path.join(new_work_dir(spark, "points"), "hot")
+    hot.write_points_batch(point_ops.to_points(enriched(spark, tables_dir), keep_seq=True), hot_path, 0)
     return hot.read_points(spark, hot_path)

@@ -28,7 +28,8 @@ def parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected deliveries, written to a quarantine table and read back."""
     path = os.path.join(new_work_dir(spark, "quarantine"), "quarantine")
     ingest.parse_rejects(tables.device_messages(spark, tables_dir)).write.partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("seq", "topic", "payload", "ingest_ts", "reason")
+    schema = "seq bigint, topic string, payload string, ingest_ts bigint, reason string"
+    return spark.read.schema(schema).parquet(path)
 
 
 def drop_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

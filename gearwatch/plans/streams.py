@@ -1,10 +1,7 @@
-"""Streaming jobs over a folder of tables, replayed as logs.
+"""Streaming jobs over a folder of tables.
 
-Each job lays its input table out as ordered log segments, runs the
-streaming query with ``availableNow``, stops it halfway and restarts it from
-its checkpoint (as an operator restart would), flushes what the branches
-still hold at the end of input, and returns the output table read back.
-"""
+Each job reads its input table as a stream until it has no more files, flushes what the branches still hold at the end
+of input, and returns the output table read back."""
 
 from __future__ import annotations
 
@@ -21,37 +18,12 @@ from gearwatch.streaming.alert_service import DECISIONS, AlertService
 from gearwatch.streaming.pipeline import TelemetryPipeline, read_batches
 from gearwatch.streaming.registry_sync import RegistrySync
 
-SEGMENTS = 4
 
-
-def _replay(spark: SparkSession, table: DataFrame, order_col: str, work: str, start, segments: int = SEGMENTS):
-    """Run ``start(source_folder, checkpoint)`` over the first half of the segments, then restart it
-    from the same checkpoint after the rest have arrived."""
-    staged = os.path.join(work, "staged")
-    source = os.path.join(work, "source")
-    checkpoint = os.path.join(work, "checkpoint")
-    paths = sources.write_log_segments(table, staged, order_col, segments)
-    half = max(1, len(paths) // 2)
-    for i, group in enumerate((paths[:half], paths[half:])):
-        for path in group:
-            spark.read.parquet(path).coalesce(1).write.mode("append").parquet(source)
-        if not group and i:
-            continue
-        query = start(source, checkpoint)
-        query.awaitTermination()
-
-
-def run_pipeline(spark: SparkSession, tables_dir: str, branches: tuple = (),
-                 exact_first_arrival: bool = False) -> TelemetryPipeline:
+def run_pipeline(spark: SparkSession, tables_dir: str, branches: tuple = ()) -> TelemetryPipeline:
     work = new_work_dir(spark, "pipeline")
-    pipeline = TelemetryPipeline(os.path.join(work, "out"), tables_dir, branches,
-                                 exact_first_arrival=exact_first_arrival)
-    messages = tables.device_messages(spark, tables_dir)
-
-    def start(source: str, checkpoint: str):
-        return pipeline.run(sources.read_device_stream(spark, source), checkpoint)
-
-    _replay(spark, messages, "seq", work, start)
+    pipeline = TelemetryPipeline(os.path.join(work, "out"), tables_dir, branches)
+    messages = sources.read_stream(spark, tables_dir, "device_messages")
+    pipeline.run(messages, os.path.join(work, "checkpoint")).awaitTermination()
     pipeline.flush(spark)
     return pipeline
 
@@ -104,11 +76,8 @@ def failure_risk_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_alert_service(spark: SparkSession, tables_dir: str) -> AlertService:
     work = new_work_dir(spark, "alert-service")
     service = AlertService(os.path.join(work, "out"), tables_dir)
-
-    def start(source: str, checkpoint: str):
-        return service.run(sources.read_alert_stream(spark, source), checkpoint)
-
-    _replay(spark, tables.alert_messages(spark, tables_dir), "seq", work, start)
+    messages = sources.read_stream(spark, tables_dir, "alert_messages")
+    service.run(messages, os.path.join(work, "checkpoint")).awaitTermination()
     service.flush(spark)
     return service
 
@@ -121,7 +90,7 @@ def alert_service_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suppressed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lifetime suppressed counts the alert service keeps, updated per micro-batch."""
     service = run_alert_service(spark, tables_dir)
-    return service.counts.load(spark, service.last_batch + 1).where("suppressed_count > 0")
+    return service.counts.newest(spark).where("suppressed_count > 0")
 
 
 def append_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,9 +102,7 @@ def registry_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "registry-sync")
     sync = RegistrySync(os.path.join(work, "out"), tables.assets(spark, tables_dir))
 
-    def start(source: str, checkpoint: str):
-        return sync.run(sources.read_change_stream(spark, source), checkpoint)
-
-    _replay(spark, tables.asset_changes(spark, tables_dir), "change_seq", work, start, segments=4)
+    changes = sources.read_stream(spark, tables_dir, "asset_changes")
+    sync.run(changes, os.path.join(work, "checkpoint")).awaitTermination()
     return sync.registry(spark)
 

@@ -33,47 +33,14 @@ from gearwatch.operators import ingest, rules, scoring
 from gearwatch.operators import points as point_ops
 from gearwatch.operators.registry import enrich_as_of, registry_versions
 from gearwatch.operators.windows import FEATURE_COLUMNS, FEATURE_METRICS
-from gearwatch.session import checkpoint_root, ship_package
+from gearwatch.session import checkpoint_root, read_if_exists, ship_package
 from gearwatch.sinks import hot, lake, topics
 from gearwatch.sources import tables
 from gearwatch.streaming.state import SlotState
 
-DEDUP_TTL_MS = 24 * HOUR_MS
 BATCH = lake.BATCH_COLUMN
 
 
-def first_arrival_function(horizon_ms: int = DEDUP_TTL_MS):
-    """A grouped-state function that emits the first arrival (smallest seq) of each key once
-    and drops later arrivals.
-
-    The state is one ``seq`` per key; an event-time timeout on ingest time
-    removes it ``horizon_ms`` after the first arrival, bounding the store to
-    the keys of one redelivery horizon.  State travels with each group's
-    Arrow batch, so no call leaves the Python worker per key."""
-
-    def first_arrival(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        best = None
-        for frame in frames:
-            if len(frame) == 0:
-                continue
-            row = frame.iloc[[int(frame["seq"].to_numpy().argmin())]]
-            if best is None or int(row["seq"].iloc[0]) < int(best["seq"].iloc[0]):
-                best = row
-        if best is None:
-            return
-        state.update((int(best["seq"].iloc[0]),))
-        expiry = int(best["ingest_ts"].iloc[0]) + horizon_ms
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1, 1))
-        yield best
-
-    return first_arrival
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple = ()) -> None:
     lake.write_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), path,
                           [*extra_partitions, BATCH])
@@ -334,15 +301,12 @@ class TelemetryPipeline:
     from ``registry_dir`` at every micro-batch."""
 
     def __init__(self, root: str, registry_dir: str, branches: tuple = (), delay_ms: int = ingest.LATE_DELAY_MS,
-                 max_skew_ms: int = ingest.MAX_SKEW_MS, dedup_horizon_ms: int = DEDUP_TTL_MS,
-                 arrival_slack: str = "1 hour", exact_first_arrival: bool = False):
+                 max_skew_ms: int = ingest.MAX_SKEW_MS):
         self.root = root
-        self.exact_first_arrival = exact_first_arrival
-        self.dedup_horizon_ms = dedup_horizon_ms
-        self.arrival_slack = arrival_slack
         self.registry_dir = registry_dir
         self.lake = os.path.join(root, "lake")
         self.quarantine = os.path.join(root, "quarantine")
+        self.seen = os.path.join(root, "seen_events")
         self.late_audit = os.path.join(root, "late_events")
         self.marks = SlotState(os.path.join(root, "device_marks"), MARKS)
         self.delay_ms = delay_ms
@@ -353,36 +317,30 @@ class TelemetryPipeline:
     def branch(self, name: str):
         return next(b for b in self.branches if b.name == name)
 
-    def deduplicated(self, messages: DataFrame) -> DataFrame:
-        """Matching deliveries, checked, with the first arrival kept per event id (valid rows)
-        or per seq (rejects).
-
-        By default Spark's ``dropDuplicatesWithinWatermark`` keeps state in the
-        JVM state store for the redelivery horizon of ingest time.  It keeps the
-        first row it meets for a key, which is the smallest ``seq`` when each
-        trigger's log segment is read in order by one task (segments below
-        the file split size, as the log writers produce them).  With
-        ``exact_first_arrival`` a grouped-state function picks the smallest
-        ``seq`` within the micro-batch whatever the split, at a per-key Python
-        cost."""
+    def checked(self, messages: DataFrame) -> DataFrame:
+        """Matching deliveries with their reject reason and what identifies them: the event id, or seq for rejects."""
         checked = ingest.with_payload_check(messages.where(ingest.topic_matches(F.col("topic")))
                                             .withColumn("topic_site_id", ingest.topic_site_id(F.col("topic"))))
-        keyed = (checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-                 .withColumn("_key", F.when(F.col("reason").isNull(), F.concat(F.lit("e:"), F.col("event_id")))
-                             .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))))
-        timed = keyed.withColumn("_ingest_time", F.timestamp_millis(F.col("ingest_ts")))
-        if self.exact_first_arrival:
-            firsts = timed.withWatermark("_ingest_time", self.arrival_slack).groupBy("_key").applyInPandasWithState(
-                first_arrival_function(self.dedup_horizon_ms), outputStructType=timed.schema,
-                stateStructType="seq bigint", outputMode="append", timeoutConf="EventTimeTimeout")
-        else:
-            horizon = f"{self.dedup_horizon_ms // 1000} seconds"
-            firsts = timed.withWatermark("_ingest_time", horizon).dropDuplicatesWithinWatermark(["_key"])
-        return firsts.drop("_key", "_ingest_time")
+        return (checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+                .withColumn("_key", F.when(F.col("reason").isNull(), F.concat(F.lit("e:"), F.col("event_id")))
+                            .otherwise(F.concat(F.lit("s:"), F.col("seq").cast("string")))))
+
+    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The smallest ``seq`` of each event in this micro-batch, without events that earlier ones held.
+
+        The result doesn't depend on how the input is split into files, and no event is ever too old: the table of
+        seen events keeps all of them, one partition for each micro-batch."""
+        rows = ingest.drop_redeliveries(batch, key="_key")
+        seen = read_if_exists(batch.sparkSession, self.seen, f"_key string, {BATCH} bigint")
+        if seen is not None:
+            rows = rows.join(seen.where(F.col(BATCH) < batch_id), "_key", "leftanti")
+        rows = rows.checkpoint(eager=True)
+        _write_batch(rows.select("_key"), self.seen, batch_id)
+        return rows.drop("_key")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.checkpoint(eager=True)
+        rows = self.first_arrivals(batch, batch_id)
         if rows.isEmpty():
             # Timer-only micro-batches carry no rows; state tables resolve to the newest earlier batch.
             return
@@ -410,10 +368,7 @@ class TelemetryPipeline:
         spark = messages.sparkSession
         checkpoint_root(spark)
         ship_package(spark)
-        if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        writer = (self.deduplicated(messages).writeStream.foreachBatch(self.process)
+        writer = (self.checked(messages).writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
         return writer.start()

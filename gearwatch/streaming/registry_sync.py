@@ -27,7 +27,6 @@ class RegistrySync:
     def __init__(self, root: str, start: DataFrame):
         self.state = SlotState(os.path.join(root, "registry"), REGISTRY_STATE)
         self.start = start
-        self.last_batch = -1
 
     def _start_rows(self) -> DataFrame:
         return self.start.select(F.col("id").alias("asset_id"), F.lit(0).alias("k"),
@@ -47,7 +46,6 @@ class RegistrySync:
                                                          order).alias("_s"))
                   .select("asset_id", *[F.col("_s")[c].alias(c) for c in rows.columns if c != "asset_id"]))
         self.state.save(merged.checkpoint(eager=True), batch_id)
-        self.last_batch = max(self.last_batch, batch_id)
 
     def run(self, changes: DataFrame, checkpoint: str, available_now: bool = True):
         checkpoint_root(changes.sparkSession)
@@ -57,5 +55,5 @@ class RegistrySync:
 
     def registry(self, spark: SparkSession) -> DataFrame:
         """The live registry rows after the newest applied micro-batch."""
-        state = self.state.load(spark, self.last_batch + 1)
+        state = self.state.newest(spark)
         return state.where(F.col("op") != "d").select(F.col("asset_id").alias("id"), *ASSET_COLUMNS[1:])

@@ -1,31 +1,21 @@
-"""Streaming sources with fixed schemas, and a replay writer that lays a table out as a log."""
+"""Streaming sources with fixed schemas."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch import schemas
+from gearwatch.sources.tables import table_path
 
 
-def read_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """A folder of Parquet log segments as a stream, oldest file first, with a fixed schema."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(folder))
-
-
-def read_device_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return read_stream(spark, folder, schemas.DEVICE_MESSAGES, max_files_per_trigger)
-
+def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """A table of the folder as a stream, with its fixed schema; new files of the table are new input.
 
-def read_alert_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return read_stream(spark, folder, schemas.ALERT_MESSAGES, max_files_per_trigger)
-
-
-def read_change_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return read_stream(spark, folder, schemas.ASSET_CHANGES, max_files_per_trigger)
+    The braces make the path a pattern, which lets the table be a single file as well as a folder."""
+    pattern = table_path(tables_dir, "{" + name + "}")
+    return (spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(pattern))
 
 
 def read_kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -36,25 +26,3 @@ def read_kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFr
     return raw.select(F.col("offset").alias("seq"), F.col("key").cast("string").alias("topic"),
                       F.col("value").cast("string").alias("payload"),
                       F.unix_millis(F.col("timestamp")).alias("ingest_ts"))
-
-
-def write_log_segments(df: DataFrame, folder: str, order_col: str, segments: int) -> list[str]:
-    """Replay a table as a log: ``segments`` Parquet files in ``order_col`` order, written one
-    after another so that a file source reads them oldest first.
-
-    Segment bounds are quantiles of ``order_col`` (a few numbers on the
-    driver); each segment is one write job of one file."""
-    bounds = df.approxQuantile(order_col, [i / segments for i in range(1, segments)], 0.0)
-    edges = [None] + sorted(set(bounds)) + [None]
-    written = []
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        part = df
-        if lo is not None:
-            part = part.where(F.col(order_col) > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col(order_col) <= F.lit(hi))
-        target = os.path.join(folder, f"segment-{i:05d}")
-        part.coalesce(1).sortWithinPartitions(order_col).write.mode("overwrite").parquet(target)
-        written.append(target)
-    return written

@@ -39,6 +39,14 @@ class SlotState:
         valid = [(owner, index) for index, owner in owners.items() if owner is not None and owner < batch_id]
         return max(valid) if valid else None
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The newest committed micro-batch, or -1; read from storage, so that a new process knows it too."""
+        return max((owner for owner in self._owners(spark).values() if owner is not None), default=-1)
+
+    def newest(self, spark: SparkSession) -> DataFrame:
+        """State after the newest committed micro-batch (empty if none)."""
+        return self.load(spark, self.last_batch(spark) + 1)
+
     def load(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """State as of the newest micro-batch before ``batch_id`` (empty if none)."""
         newest = self._newest_before(spark, batch_id)

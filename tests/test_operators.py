@@ -6,6 +6,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gearwatch.operators import alerts as alert_ops
 from gearwatch.operators import ewma as ewma_ops
@@ -335,3 +336,23 @@ def test_with_event_time_adds_timestamp(spark):
     df = spark.createDataFrame([("a", 1_793_232_000_000)], "asset_id string, event_ts bigint")
     row = ingest.with_event_time(df).collect()[0]
     assert row.event_time.isoformat().startswith("2026-10-29T00:00")
+
+
+@pytest.mark.parametrize("text", ["{} xyz", "{}{}", "{}}", "{}]", "{'a': 1}", "{},{}", "[{}]", "", "{"])
+def test_only_one_complete_object_is_json(spark, text):
+    """Corrupted payloads made up for this test."""
+    from gearwatch.functions import jsontypes
+    from gearwatch.schemas import CORRUPT
+    df = spark.createDataFrame([(text,), ('{"a": 1} ',)], "payload string")
+    parsed = jsontypes.parse_payload(F.col("payload"), T.StructType.fromDDL(f"a variant, {CORRUPT} string"))
+    rows = df.select("payload", jsontypes.is_malformed(parsed).alias("bad")).collect()
+    assert [row["bad"] for row in rows] == [True, False]
+
+
+def test_dates_are_utc_in_any_session(spark):
+    from gearwatch.functions.epoch import utc_date
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert str(spark.range(1).select(utc_date(F.lit(86_400_000)).alias("d")).first()["d"]) == "1970-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
