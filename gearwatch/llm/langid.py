@@ -16,7 +16,7 @@ from gearwatch.session import ship_package
 FEATURES = 1 << 16
 UNDETERMINED = "und"
 #: Features of one text that take part in training; the rest weigh least.
-TRAINING_FEATURES = 2000
+TRAINING_FEATURES = 800
 FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
 
@@ -103,7 +103,7 @@ def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(min(losses, key=losses.get))
 
 
-def fit(training: DataFrame, sample_texts: int = 4000, max_languages: int = 500) -> Model:
+def fit(training: DataFrame, sample_texts: int = 2000, max_languages: int = 500) -> Model:
     """Learn from ``text`` and ``lang``; rows where either is null are ignored.
 
     Document frequencies cover all rows.  The classifier is fitted on about ``sample_texts`` rows, of which every fifth
@@ -126,7 +126,7 @@ def fit(training: DataFrame, sample_texts: int = 4000, max_languages: int = 500)
     if not languages:
         return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
     labels = np.searchsorted(languages, rows["lang"].to_numpy(str))
-    examples = [(np.append(at, FEATURES), np.append(values, 1.0)) for at, values in zip(rows["at"], rows["held"])]
+    examples = [(np.append(at, np.int32(FEATURES)), np.append(values, np.float32(1))) for at, values in zip(rows["at"], rows["held"])]
     order = np.random.default_rng(0).permutation(len(labels))
     tuned, learned = order[::5] if len(order) >= 50 else order[:0], order if len(order) < 50 else np.delete(order, np.s_[::5])
     weights = follow_the_leader([examples[i] for i in learned], labels[learned], len(languages))
