@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.llm import links
 from gearwatch.llm.shingles import mixed, shingle_set, similar
-from gearwatch.llm.tables import stored
+from gearwatch.llm.tables import discard, stored
 from gearwatch.session import ship_package
 
 #: Each size band ends at this many times the end of the one before.
@@ -71,6 +71,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85, id_col
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = stored(links.shared_keys(texts.mapInArrow(sketch, "key long, id long, rep long, size long")))
     groups = links.similar_groups(found.where("size is null").drop("size"), texts, lambda a, b: similar(a, b, words, percent))
-    sizes = found.where("size is not null").select("id", "size")
+    sizes = stored(found.where("size is not null").select("id", "size"))
+    discard(found)
     return sizes.join(groups, "id", "left").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("group", "id").alias("component_id"))
 

@@ -96,10 +96,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of all scores under which held-back labels are most probable."""
+    """The divisor of all scores, from 1 on, under which held-back labels are most probable.
+
+    It never sharpens: where all held-back labels are right, no score would be sharp enough."""
     if not len(labels):
         return 1.0
-    losses = {t: -np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in np.geomspace(0.05, 20, 121)}
+    losses = {t: -np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in np.geomspace(1, 20, 61)}
     return float(min(losses, key=losses.get))
 
 

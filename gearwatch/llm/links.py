@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.llm.tables import stored
+from gearwatch.llm.tables import discard, stored
 from gearwatch.session import ship_package
 
 
@@ -90,4 +90,6 @@ def similar_groups(members: DataFrame, texts: DataFrame, same: Callable[[str, st
     apart = open_keys.where("group != main").select("key", F.col("id").alias("x"), F.col("group").alias("own"))
     crossed = apart.join(open_keys, "key").where("own != group").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
     more = stored(checked(crossed.join(stars, ["a", "b"], "leftanti"), own, same))
-    return groups if more.isEmpty() else components(groups.select(F.col("group").alias("a"), F.col("id").alias("b")).union(more))
+    found = groups if more.isEmpty() else components(groups.select(F.col("group").alias("a"), F.col("id").alias("b")).union(more))
+    discard(own, links, open_keys)
+    return found
