@@ -25,9 +25,13 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 def neighbour_graph(rows: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row by cosine, as positions."""
-    near = rows @ rows.T
-    np.fill_diagonal(near, -2)
-    return np.argpartition(-near, min(k, len(rows) - 1) - 1, axis=1)[:, :k]
+    k = min(k, len(rows) - 1)
+    out = np.empty((len(rows), k), int)
+    for at in range(0, len(rows), 512):
+        near = -(rows[at:at + 512] @ rows.T)
+        near[np.arange(len(near)), np.arange(at, at + len(near))] = 2
+        out[at:at + 512] = np.argpartition(near, k - 1, axis=1)[:, :k]
+    return out
 
 
 def balanced_parts(rows: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 10) -> np.ndarray:
