@@ -48,10 +48,11 @@ def sequence_candidates(breaches: DataFrame, within_ms: int = SEQUENCE_WITHIN_MS
     then_copies = then_rows.select("asset_id", F.explode(F.array(F.col("_own"), F.col("_own") - 1)).alias("_bucket"),
                                    "timestamp", "seq", F.lit(1).alias("_kind"),
                                    F.lit(None).cast("string").alias("_start_id"), "_then")
-    later = (Window.partitionBy("asset_id", "_bucket").orderBy("timestamp", "seq", "_kind")
-             .rowsBetween(1, Window.unboundedFollowing))
+    # Newest first, so that what comes later lies in a growing frame: each row is then read once.
+    later = (Window.partitionBy("asset_id", "_bucket").orderBy(F.desc("timestamp"), F.desc("seq"), F.desc("_kind"))
+             .rowsBetween(Window.unboundedPreceding, -1))
     rows = start_rows.unionByName(then_copies)
-    return (rows.withColumn("_next", F.first("_then", ignorenulls=True).over(later))
+    return (rows.withColumn("_next", F.last("_then", ignorenulls=True).over(later))
             .where(F.col("_kind") == 0).select("_start_id", "asset_id", "timestamp", "seq", "_next"))
 
 

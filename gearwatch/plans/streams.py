@@ -15,6 +15,7 @@ from gearwatch.sinks.history import read_alert_history
 from gearwatch.sources import tables
 from gearwatch.streaming import sources
 from gearwatch.streaming.alert_service import DECISIONS, AlertService
+from gearwatch.streaming.live_pages import LivePager
 from gearwatch.streaming.pipeline import TelemetryPipeline, read_batches
 from gearwatch.streaming.registry_sync import RegistrySync
 
@@ -106,3 +107,11 @@ def registry_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     sync.run(changes, os.path.join(work, "checkpoint")).awaitTermination()
     return sync.registry(spark)
 
+
+def live_pages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page sent while the alert stream arrived."""
+    work = new_work_dir(spark, "live-pages")
+    pager = LivePager(os.path.join(work, "out"), tables_dir)
+    messages = sources.read_stream(spark, tables_dir, "alert_messages")
+    pager.run(messages, os.path.join(work, "checkpoint")).awaitTermination()
+    return pager.pages(spark)

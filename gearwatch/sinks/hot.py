@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +46,11 @@ def drop_expired_days(spark: SparkSession, hot_path: str, as_of_ms: int, keep_ms
 
     Only day folders this job wrote itself (``own_days``) are removed; rows of
     a partly expired day are filtered by readers (``points.apply_retention``)."""
-    import datetime as dt
-    import shutil
-
     cutoff = dt.datetime.fromtimestamp((as_of_ms - keep_ms) / 1000, dt.timezone.utc).date()
     removed = []
     for day in sorted(own_days):
         if day < cutoff:
-            folder = os.path.join(hot_path, f"day={day.isoformat()}")
-            if os.path.isdir(folder):
-                shutil.rmtree(folder)
+            folder = spark._jvm.org.apache.hadoop.fs.Path(f"{hot_path}/day={day.isoformat()}")
+            if folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True):
                 removed.append(day)
     return removed

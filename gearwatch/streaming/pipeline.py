@@ -318,8 +318,10 @@ class TelemetryPipeline:
         return next(b for b in self.branches if b.name == name)
 
     def checked(self, messages: DataFrame) -> DataFrame:
-        """Matching deliveries with their reject reason and what identifies them: the event id, or seq for rejects."""
-        checked = ingest.with_payload_check(messages.where(ingest.topic_matches(F.col("topic")))
+        """Matching deliveries with their reject reason and what identifies them: the event id, or seq for rejects.
+
+        Messages without a topic come from the telemetry log and count as matching."""
+        checked = ingest.with_payload_check(messages.where(F.col("topic").isNull() | ingest.topic_matches(F.col("topic")))
                                             .withColumn("topic_site_id", ingest.topic_site_id(F.col("topic"))))
         return (checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
                 .withColumn("_key", F.when(F.col("reason").isNull(), F.concat(F.lit("e:"), F.col("event_id")))

@@ -18,11 +18,22 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
             .parquet(pattern))
 
 
+#: Partitions that a log may have; a record's ``seq`` is its offset times this, plus its partition.
+MOST_PARTITIONS = 65_536
+
+
+def log_messages(records: DataFrame) -> DataFrame:
+    """Device messages from the records of a telemetry log, which are keyed by asset and carry no device topic.
+
+    ``topic`` is null, as the bridge that writes the log has already checked it.  ``seq`` differs between all records
+    and grows with arrival within a partition, and so within an asset.  ``ingest_ts`` is the record's time."""
+    seq = F.col("offset") * F.lit(MOST_PARTITIONS) + F.col("partition")
+    return records.select(seq.cast("bigint").alias("seq"), F.lit(None).cast("string").alias("topic"),
+                          F.col("value").cast("string").alias("payload"),
+                          F.unix_millis(F.col("timestamp")).alias("ingest_ts"))
+
+
 def read_kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Device messages from a Kafka topic: offset as ``seq``, broker time as ``ingest_ts``,
-    the MQTT topic from the record key and the payload from the value."""
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", "latest").load())
-    return raw.select(F.col("offset").alias("seq"), F.col("key").cast("string").alias("topic"),
-                      F.col("value").cast("string").alias("payload"),
-                      F.unix_millis(F.col("timestamp")).alias("ingest_ts"))
+    """Device messages from a Kafka topic, from its first record on."""
+    return log_messages(spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                        .option("subscribe", topic).option("startingOffsets", "earliest").load())
