@@ -23,8 +23,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = jaccard.similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
+    """Keep the document with the smallest id of each group that shares at least 80 % of its five-word shingles."""
+    copies = jaccard.similar_documents(docs, words=5, percent=80).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "leftanti").select(docs.columns)
 
 
