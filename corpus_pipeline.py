@@ -23,21 +23,24 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares at least 80 % of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares at least 80 % of its five-word shingles.
+
+    Rows that repeat an id become one."""
     copies = jaccard.similar_documents(docs, words=5, percent=80).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "leftanti").select(docs.columns)
+    return docs.join(copies, "doc_id", "leftanti").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut the 100-byte strings that earlier documents hold; documents of nothing else are dropped."""
     cut = suffixes.without_repeats(docs, whole_characters=True).where("octet_length(kept) > 0 or n_bytes = 0")
-    texts = cut.select("doc_id", F.decode("kept", "UTF-8").alias("text"))
+    texts = cut.select("doc_id", F.decode("kept", "UTF-8").alias("text")).dropDuplicates(["doc_id"])
     return docs.drop("text", "n_chars").join(texts, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take documents as often as the mix asks for; sources weigh 1, 2 and 3 in turn."""
-    times = mixing.mix(docs, lambda number: number % 3 + 1).where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "times")).alias("_copy"))
+    taken = mixing.mix(docs, lambda number: number % 3 + 1).where("times > 0").dropDuplicates(["doc_id"])
+    times = taken.select("doc_id", F.explode(F.sequence(F.lit(1), "times")).alias("_copy"))
     return docs.join(times, "doc_id").select(docs.columns)
 
 
