@@ -1,8 +1,9 @@
 """Passages that repeat across documents, found by MinHash banding of short paragraphs.
 
-Passages also sit in the middle of lines, so line ends don't say where to look.  A paragraph is a run of ``LENGTH``
-words whose start depends only on the words near it.  Such starts are so dense that two documents that share any 50
-words also share a whole paragraph.  Paragraphs overlap, so each needs only one band for a high recall of passages."""
+Passages also sit in the middle of lines, so line ends don't say where to look.  A paragraph is a run of words whose
+start depends only on the words near it.  Short paragraphs are so dense that two documents that share any 50 words also
+share a whole one.  A changed word costs a short paragraph too much of its similarity; long ones stay above 80 % with
+one, and are so dense that any 57 words hold a whole one."""
 
 from __future__ import annotations
 
@@ -19,32 +20,45 @@ from gearwatch.llm.shingles import mixed, shingle_runs, similar
 from gearwatch.llm.tables import stored
 from gearwatch.session import ship_package
 
-#: Words of a paragraph, and of a shingle.
-LENGTH, SHINGLE = 30, 5
-#: A paragraph starts at the smallest of so many neighbouring shingles: 20 + 30 words hold a whole one.
-SPACING = 20
-#: Hashes of a band: similar paragraphs agree in all of them with a probability of their similarity to this power.
-BAND_ROWS = 3
+#: Words of a shingle.
+SHINGLE = 5
+#: Words of a short and a long paragraph; each starts at the smallest of so many neighbouring shingles.
+KINDS = [(30, 20), (50, 8)]
+#: Two paragraphs of similarity s share one of their band keys with probability 1 - (1 - s^ROWS)^BANDS: 98 % at 0.8.
+BANDS, ROWS = 4, 2
 WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def paragraphs(text: str) -> tuple[np.ndarray, ...]:
-    """Band key, digest, and first and last byte position of each paragraph of a text."""
+    """Band keys (a row for each paragraph), digest, and first and last byte position of each paragraph of a text."""
     data = text.encode()
     runs = shingle_runs(data, SHINGLE)
-    inside = LENGTH - SHINGLE + 1
-    if len(runs) < inside:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    near = sliding_window_view(runs, min(SPACING, len(runs)))
-    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    at = at[at <= len(runs) - inside]
-    key = np.zeros(len(at), np.uint64)
-    for seed in range(1, BAND_ROWS + 1):
-        key = mixed(key ^ sliding_window_view(mixed(runs, seed), inside)[at].min(axis=1))
-    digest = (sliding_window_view(runs, inside)[at] * mixed(np.arange(inside, dtype=np.uint64) * np.uint64(2))).sum(axis=1, dtype=np.uint64)
+    if len(runs) <= KINDS[0][0] - SHINGLE:
+        return np.zeros((0, BANDS), np.int64), *(np.zeros(0, np.int64) for _ in range(3))
     white = np.concatenate([[True], WHITE[np.frombuffer(data, np.uint8)], [True]])
     starts, ends = np.flatnonzero(white[:-1] & ~white[1:]), np.flatnonzero(~white[:-1] & white[1:])
-    return key.view(np.int64), mixed(digest).view(np.int64), starts[at], ends[at + LENGTH - 1]
+    hashes = [mixed(runs, seed) for seed in range(1, BANDS * ROWS + 1)]
+    found = []
+    for length, spacing in KINDS:
+        inside = length - SHINGLE + 1
+        if len(runs) < inside:
+            break
+        near = sliding_window_view(runs, min(spacing, len(runs)))
+        at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+        at = at[at <= len(runs) - inside]
+        keys = np.zeros((len(at), BANDS), np.uint64)
+        for n, own in enumerate(hashes):
+            band = n // ROWS
+            keys[:, band] = mixed(keys[:, band] ^ sliding_window_view(own, inside)[at].min(axis=1), length + band)
+        digest = (sliding_window_view(runs, inside)[at] * mixed(np.arange(inside, dtype=np.uint64) * np.uint64(2))).sum(axis=1, dtype=np.uint64)
+        found.append((keys.view(np.int64), mixed(digest).view(np.int64), starts[at], ends[at + length - 1]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def alike(a: dict, b: dict, percent: int) -> bool:
+    """Whether two paragraphs are similar and not just neighbours that overlap in one document."""
+    apart = a["doc"] != b["doc"] or a["end"] <= b["start"] or b["end"] <= a["start"]
+    return apart and similar(a["text"], b["text"], SHINGLE, percent)
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,36 +72,51 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     Texts that are null or have under 30 words have no paragraph.  Rows that repeat an id count as one document."""
     ship_package(docs.sparkSession)
 
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(paragraphs(text.as_py())[0]) for text in batch.column(1)]
+            key, doc = np.concatenate(found), np.repeat(batch.column(0).to_numpy(), [len(own) for own in found])
+            order = np.lexsort((doc, key))
+            key, doc = key[order], doc[order]
+            same = key[1:] == key[:-1]
+            new = np.concatenate([[True], ~same | (doc[1:] != doc[:-1])])[: len(key)]
+            key, doc = key[new], doc[new]
+            again = np.concatenate([[False], key[1:] == key[:-1], [False]])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (key, doc, (again[1:] | again[:-1])[: len(key)], again[: len(key)])], ["key", "doc", "shared", "again"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [paragraphs(text.as_py()) for text in batch.column(1)]
-            key, digest, start, end = (np.concatenate(column) for column in zip(*found))
-            doc = np.repeat(batch.column(0).to_numpy(), [len(own[0]) for own in found])
-            order = np.lexsort((start, doc, digest, key))
-            key, digest, doc, start, end = (column[order] for column in (key, digest, doc, start, end))
-            again = np.concatenate([[False], (key[1:] == key[:-1]) & (digest[1:] == digest[:-1]), [False]])
-            shared, again = (again[1:] | again[:-1])[: len(key)], again[: len(key)]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (key, digest, doc, start, end, shared, again)], ["key", "digest", "doc", "start", "end", "shared", "again"])
+            for doc, text, shared in zip(*batch.columns):
+                keys, *places = paragraphs(text.as_py())
+                held = np.isin(keys, shared.values.to_numpy())
+                some = held.any(axis=1)
+                offsets = np.concatenate([[0], np.cumsum(held[some].sum(axis=1))]).astype(np.int32)
+                listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[held]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(some.sum(), doc.as_py())), *(pa.array(column[some]) for column in places), listed], ["doc", "digest", "start", "end", "keys"])
 
     own = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("text is not null")
-    # A paragraph that an earlier one of the same task repeats is dealt out by document, which spreads common passages.
-    dealt = own.mapInArrow(cut, "key long, digest long, doc long, start long, end long, shared boolean, again boolean").withColumn("apart", F.when(F.col("again"), F.xxhash64("doc", "start")).otherwise(F.lit(0)))
-    over = "over (partition by key, apart order by doc, start)"
-    marked = dealt.selectExpr("*", f"lag(doc) {over} as before", f"lead(doc) {over} as after")
-    found = stored(marked.where("shared or before is not null or after is not null").select("key", "digest", "doc", "start", "end"))
-
-    kinds = stored(found.groupBy("key", "digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc").alias("last_doc")))
-    varied = kinds.groupBy("key").agg(F.min("digest").alias("rep"), F.count("*").alias("kinds")).where("kinds > 1")
-    members = stored(kinds.join(varied, "key").select("key", F.col("digest").alias("id"), "rep", "first"))
-    places = members.groupBy("id").agg(F.min("first").alias("first")).select("id", "first.*")
+    # A key that an earlier document of the same task has is dealt out by document, which spreads common passages.
+    dealt = own.mapInArrow(sketch, "key long, doc long, shared boolean, again boolean").withColumn("apart", F.when(F.col("again"), F.xxhash64("doc")).otherwise(F.lit(0)))
+    over = "over (partition by key, apart)"
+    marked = dealt.selectExpr("key", "doc", f"shared or min(doc) {over} < max(doc) {over} as shared")
+    shared = marked.where("shared").groupBy("doc").agg(F.collect_list("key").alias("keys"))
+    found = stored(own.join(shared, "doc").select("doc", "text", "keys").mapInArrow(cut, "doc long, digest long, start long, end long, keys array<long>"))
+
+    kinds = stored(found.groupBy("digest").agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.max("doc").alias("last_doc"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")))
+    banded = kinds.select("digest", "copies", "last_doc", F.col("first.doc").alias("first_doc"), F.explode("keys").alias("key"))
+    # Where all paragraphs of a key have the same first and last document, exact copies already say all.
+    varied = banded.groupBy("key").agg(F.max(F.struct("copies", "digest"))["digest"].alias("rep"), *(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("first_doc", "last_doc")))
+    varied = varied.where("min_first_doc < max_first_doc or min_last_doc < max_last_doc").select("key", "rep")
+    members = stored(banded.join(varied, "key").select("key", F.col("digest").alias("id"), "rep"))
+    places = kinds.join(members.select(F.col("id").alias("digest")).distinct(), "digest").select(F.col("digest").alias("id"), "first.*")
     piece = F.expr("cast(substring(cast(text as binary), cast(start + 1 as int), cast(end - start as int)) as string)")
-    texts = places.join(own, "doc").select("id", piece.alias("text"))
-    groups = links.similar_groups(members.select("key", "id", "rep"), texts, lambda a, b: similar(a, b, SHINGLE, percent))
+    texts = places.join(own, "doc").select("id", F.struct("doc", "start", "end", piece.alias("text")).alias("text"))
+    groups = links.similar_groups(members, texts, lambda a, b: alike(a, b, percent))
 
-    placed = stored(kinds.join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn("group", F.coalesce("group", "digest")))
+    placed = stored(kinds.drop("keys").join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn("group", F.coalesce("group", "digest")))
     repeated = placed.groupBy("group").agg(F.min("first").alias("kept"), F.max("last_doc").alias("last_doc")).where("kept.doc < last_doc").select("group", "kept")
-    marks = placed.join(repeated, "group").select("key", "digest", "kept")
-    spans = found.join(marks, ["key", "digest"]).withColumn("first", F.col("doc") == F.col("kept.doc"))
+    marks = placed.join(repeated, "group").select("digest", "kept")
+    spans = found.drop("keys").join(marks, "digest").withColumn("first", F.col("doc") == F.col("kept.doc"))
     per_doc = spans.groupBy("doc").agg(F.count("*").alias("n_passages"), F.array_sort(F.collect_set("kept.doc")).alias("kept_in"),
                                        F.array_sort(F.collect_list(F.when(~F.col("first"), F.struct("start", "end")))).alias("spans"))
     joined = F.expr("""aggregate(spans, cast(array() as array<struct<start: bigint, end: bigint>>), (done, x) ->

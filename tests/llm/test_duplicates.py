@@ -91,3 +91,19 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
     for parts in (1, 5):
         found = passages.repeated_passages(docs.repartition(parts)).collect()
         assert {row["doc_id"]: row["n_removed"] > 0 for row in found} == {0: False, 1: True, 2: True, 3: True}
+
+
+def test_edited_passages_are_found(spark):
+    """Made-up passages of 57 words, repeated in another document with the middle word changed."""
+    draw = random.Random(11)
+    rows = []
+    for i in range(100):
+        passage = prose(draw, 57).split()
+        edited = [*passage[:28], "edited", *passage[29:]]
+        rows += [(2 * i + n, f"{prose(draw, 70)} {' '.join(words)} {prose(draw, 70)}", "x", 1) for n, words in enumerate((passage, edited))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("n_removed > 0").collect()
+    assert all(row["doc_id"] % 2 and row["kept_in"] == [row["doc_id"] - 1] for row in found)
+    assert len(found) >= 93
+    texts = {row[0]: row[1].encode() for row in rows}
+    outside = [len(texts[row["doc_id"]][x["start"]:x["end"]].split()) for row in found for x in row["removed"]]
+    assert max(outside) <= 57 + 2 * 5
