@@ -30,28 +30,30 @@ WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def paragraphs(text: str) -> tuple[np.ndarray, ...]:
-    """Band keys (a row for each paragraph), digest, and first and last byte position of each paragraph of a text."""
+    """Band keys (a row for each paragraph), digest, and first and last byte position of each paragraph of a text.
+
+    A text that is shorter than a paragraph is one as a whole."""
     data = text.encode()
     runs = shingle_runs(data, SHINGLE)
-    if len(runs) <= KINDS[0][0] - SHINGLE:
+    if not len(runs):
         return np.zeros((0, BANDS), np.int64), *(np.zeros(0, np.int64) for _ in range(3))
     white = np.concatenate([[True], WHITE[np.frombuffer(data, np.uint8)], [True]])
     starts, ends = np.flatnonzero(white[:-1] & ~white[1:]), np.flatnonzero(~white[:-1] & white[1:])
     hashes = [mixed(runs, seed) for seed in range(1, BANDS * ROWS + 1)]
     found = []
     for length, spacing in KINDS:
-        inside = length - SHINGLE + 1
-        if len(runs) < inside:
+        if found and len(starts) <= KINDS[0][0]:
             break
-        near = sliding_window_view(runs, min(spacing, len(runs)))
+        words = min(length, len(starts))
+        inside = max(1, words - SHINGLE + 1)
+        near = sliding_window_view(runs[: len(runs) - inside + 1], min(spacing, len(runs) - inside + 1))
         at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-        at = at[at <= len(runs) - inside]
         keys = np.zeros((len(at), BANDS), np.uint64)
         for n, own in enumerate(hashes):
             band = n // ROWS
             keys[:, band] = mixed(keys[:, band] ^ sliding_window_view(own, inside)[at].min(axis=1), length + band)
         digest = (sliding_window_view(runs, inside)[at] * mixed(np.arange(inside, dtype=np.uint64) * np.uint64(2))).sum(axis=1, dtype=np.uint64)
-        found.append((keys.view(np.int64), mixed(digest).view(np.int64), starts[at], ends[at + length - 1]))
+        found.append((keys.view(np.int64), mixed(digest).view(np.int64), starts[at], ends[at + words - 1]))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -69,7 +71,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     paragraphs repeat each other when their five-word shingles have a Jaccard similarity of at least ``percent`` %, or
     when a chain of such paragraphs joins them.  Case is ignored.
 
-    Texts that are null or have under 30 words have no paragraph.  Rows that repeat an id count as one document."""
+    Texts that are null or have no word have no paragraph.  Rows that repeat an id count as one document."""
     ship_package(docs.sparkSession)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

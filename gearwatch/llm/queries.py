@@ -67,7 +67,7 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents that share a passage of 50 words or more with others, and the spans to remove from them."""
+    """Documents that share a passage or a whole short text with others, and the spans to remove from them."""
     return passages.repeated_passages(documents(spark, tables))
 
 

@@ -107,3 +107,11 @@ def test_edited_passages_are_found(spark):
     texts = {row[0]: row[1].encode() for row in rows}
     outside = [len(texts[row["doc_id"]][x["start"]:x["end"]].split()) for row in found for x in row["removed"]]
     assert max(outside) <= 57 + 2 * 5
+
+
+def test_copies_of_short_texts_are_found(spark):
+    draw = random.Random(12)
+    texts = [prose(draw, words) for words in (1, 4, 5, 12, 29, *range(30, 52))]
+    rows = [(i, text, "x", 1) for i, text in enumerate(texts + texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).where("n_removed > 0").collect()
+    assert {row["doc_id"] for row in found} == set(range(len(texts), 2 * len(texts)))
