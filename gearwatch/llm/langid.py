@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearwatch.session import ship_package
@@ -60,13 +61,18 @@ def document_frequencies(training: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def balanced_sample(training: DataFrame, texts: int, max_languages: int) -> DataFrame:
-    """At most about ``texts`` rows, as many of each language as far as there are, picked by a hash of the text."""
-    counts = training.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    """About ``texts`` different texts, as many of each language as far as there are, picked by a hash of the text."""
+    hashed = F.xxhash64("text")
+    counts = training.select("lang", hashed.alias("text")).distinct().groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     if not counts:
         return training.limit(0)
-    share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], min(1.0, texts / len(counts) / row["count"]))))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return training.where(place < share[F.col("lang")]).orderBy(place, "text").limit(texts)
+    each = math.ceil(texts / len(counts))
+    # Twice the share leaves enough texts of each language to take the first ones of.
+    share = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], min(1.0, 2 * each / row["count"]))))
+    place = F.pmod(hashed, F.lit(1 << 30)) / float(1 << 30)
+    picked = training.where(place < share[F.col("lang")]).select("lang", "text").distinct().withColumn("place", place)
+    numbered = picked.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("place", "text")))
+    return numbered.where(F.col("number") <= each).orderBy("place", "text", "lang").select("lang", "text")
 
 
 def follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int = 3,
@@ -123,7 +129,7 @@ def fit(training: DataFrame, sample_texts: int = 2000, max_languages: int = 500)
                 top = np.sort(np.argsort(-values, kind="stable")[:TRAINING_FEATURES])
                 yield pa.RecordBatch.from_pydict({"lang": [lang], "at": [at[top].astype(np.int32)], "held": [values[top].astype(np.float32)]})
 
-    rows = balanced_sample(known, sample_texts, max_languages).select("lang", "text").mapInArrow(rare, "lang string, at array<int>, held array<float>").toPandas()
+    rows = balanced_sample(known, sample_texts, max_languages).mapInArrow(rare, "lang string, at array<int>, held array<float>").toPandas()
     languages = sorted(set(rows["lang"]))
     if not languages:
         return Model([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))

@@ -71,3 +71,13 @@ def test_held_out_languages(spark):
     assert np.mean([row["lang_pred"] == row["lang"] for row in found if row["doc_id"] < 900]) > 0.97
     assert {row["lang_pred"] for row in found if row["doc_id"] >= 900} == {"und"}
     assert {row["lang_pred"] for row in langid.predict(table, langid.fit(table.limit(0))).collect()} == {"und"}
+
+
+def test_many_copies_leave_rare_languages_in_the_sample(spark):
+    texts = spark.range(50).select(F.concat(F.lit("made-up text "), "id").alias("text"))
+    copied = texts.orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30))).first()["text"]
+    rows = [("en", copied)] * 300 + [("en", f"another text {n}") for n in range(100)] + [("fo", f"ein tekstur {n}") for n in range(20)]
+    sample = langid.balanced_sample(spark.createDataFrame(rows, "lang string, text string"), 80, 500).collect()
+    found = [row["lang"] for row in sample]
+    assert found.count("fo") == 20 and found.count("en") == 40
+    assert len(set(sample)) == len(sample)
