@@ -16,8 +16,6 @@ from gearwatch.session import ship_package
 #: N-grams of one to three characters are hashed to so many features.
 FEATURES = 1 << 16
 UNDETERMINED = "und"
-#: Features of one text that take part in training; the rest weigh least.
-TRAINING_FEATURES = 800
 FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
 
@@ -126,8 +124,7 @@ def fit(training: DataFrame, sample_texts: int = 2000, max_languages: int = 500)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 at, counts = np.unique(np.concatenate(features(text.as_py())), return_counts=True)
                 values = counts * idf[at] * 100 / max(1, len(text.as_py()))
-                top = np.sort(np.argsort(-values, kind="stable")[:TRAINING_FEATURES])
-                yield pa.RecordBatch.from_pydict({"lang": [lang], "at": [at[top].astype(np.int32)], "held": [values[top].astype(np.float32)]})
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "at": [at.astype(np.int32)], "held": [values.astype(np.float32)]})
 
     rows = balanced_sample(known, sample_texts, max_languages).mapInArrow(rare, "lang string, at array<int>, held array<float>").toPandas()
     languages = sorted(set(rows["lang"]))

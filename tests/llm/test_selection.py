@@ -81,3 +81,12 @@ def test_many_copies_leave_rare_languages_in_the_sample(spark):
     found = [row["lang"] for row in sample]
     assert found.count("fo") == 20 and found.count("en") == 40
     assert len(set(sample)) == len(sample)
+
+
+def test_training_sees_all_features_of_long_texts(spark, monkeypatch):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=6000)) for _ in range(4)]
+    seen, learn = [], langid.follow_the_leader
+    monkeypatch.setattr(langid, "follow_the_leader", lambda examples, *rest: seen.extend(examples) or learn(examples, *rest))
+    langid.fit(spark.createDataFrame([("en" if i % 2 else "de", text) for i, text in enumerate(texts)], "lang string, text string"))
+    assert sorted(len(at) - 1 for at, _ in seen) == sorted(len(np.unique(np.concatenate(langid.features(text)))) for text in texts)
