@@ -29,6 +29,16 @@ BANDS, ROWS = 4, 2
 WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
+def window_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` neighbours along the last axis; the width doubles from step to step."""
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[..., :-width], values[..., width:])
+        width *= 2
+    rest = size - width
+    return np.minimum(values[..., : values.shape[-1] - rest], values[..., rest:])
+
+
 def paragraphs(text: str) -> tuple[np.ndarray, ...]:
     """Band keys (a row for each paragraph), digest, and first and last byte position of each paragraph of a text.
 
@@ -39,7 +49,7 @@ def paragraphs(text: str) -> tuple[np.ndarray, ...]:
         return np.zeros((0, BANDS), np.int64), *(np.zeros(0, np.int64) for _ in range(3))
     white = np.concatenate([[True], WHITE[np.frombuffer(data, np.uint8)], [True]])
     starts, ends = np.flatnonzero(white[:-1] & ~white[1:]), np.flatnonzero(~white[:-1] & white[1:])
-    hashes = [mixed(runs, seed) for seed in range(1, BANDS * ROWS + 1)]
+    hashes = np.stack([mixed(runs, seed) for seed in range(1, BANDS * ROWS + 1)])
     found = []
     for length, spacing in KINDS:
         if found and len(starts) <= KINDS[0][0]:
@@ -49,9 +59,9 @@ def paragraphs(text: str) -> tuple[np.ndarray, ...]:
         near = sliding_window_view(runs[: len(runs) - inside + 1], min(spacing, len(runs) - inside + 1))
         at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
         keys = np.zeros((len(at), BANDS), np.uint64)
-        for n, own in enumerate(hashes):
+        for n, own in enumerate(window_minima(hashes, inside)[:, at]):
             band = n // ROWS
-            keys[:, band] = mixed(keys[:, band] ^ sliding_window_view(own, inside)[at].min(axis=1), length + band)
+            keys[:, band] = mixed(keys[:, band] ^ own, length + band)
         digest = (sliding_window_view(runs, inside)[at] * mixed(np.arange(inside, dtype=np.uint64) * np.uint64(2))).sum(axis=1, dtype=np.uint64)
         found.append((keys.view(np.int64), mixed(digest).view(np.int64), starts[at], ends[at + words - 1]))
     return tuple(np.concatenate(column) for column in zip(*found))
