@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.llm import bpe, jaccard, langid, mixing, neighbours, passages, suffixes, topk
+from gearwatch.llm import bpe, jaccard, langid, lines, mixing, neighbours, passages, phrases, suffixes, topk
 from gearwatch.sources.tables import table_path
 
 #: A context length that texts are checked against.
@@ -76,3 +76,14 @@ def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     found = suffixes.without_repeats(documents(spark, tables))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def frequent_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to four words."""
+    return phrases.collocations(documents(spark, tables))
+
+
+def without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of each document without the lines that an earlier one holds."""
+    found = lines.without_repeated_lines(documents(spark, tables))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
