@@ -18,10 +18,8 @@ def slice_bits(slices: int) -> int:
     return BITS - (slices.bit_length() - 1)
 
 
-def packed_slice(places: np.ndarray, slices: int) -> bytes:
-    """The bits of one slice, set at ``places``."""
-    bits = np.zeros(1 << slice_bits(slices), bool)
-    bits[places] = True
+def packed(bits: np.ndarray) -> bytes:
+    """One slice's bits as ``gathered`` takes them."""
     return np.packbits(bits, bitorder="little").tobytes()
 
 

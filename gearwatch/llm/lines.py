@@ -22,7 +22,7 @@ from gearwatch.session import ship_package
 WHITE = " \t\n\x0b\x0c\r"
 #: Both filters are cut into so many slices by the first bits of a hash; tasks share the slices.
 SLICES = 4096
-#: Address bits within a slice: 2^36 bits in all.
+#: Address bits within a slice of the first filter, which has 2^36 bits in all and never leaves the tasks.
 SLICE_BITS = 24
 
 
@@ -59,16 +59,18 @@ def suspect_filter(docs: DataFrame, least_chars: int):
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
+        # A place of the first filter is set if it holds the current slice's number, so no slice has to clear it.
+        once = np.zeros(1 << SLICE_BITS, np.uint16)
+        coarse = SLICE_BITS - bitmaps.slice_bits(SLICES)
         for number, own in groupby(rows, lambda row: row[0].as_py()):
-            once, twice = np.zeros(1 << SLICE_BITS, bool), np.zeros(1 << SLICE_BITS, bool)
+            twice = np.zeros(1 << bitmaps.slice_bits(SLICES), bool)
             for _, places, again in own:
                 places = np.frombuffer(places.as_py(), np.uint32)
-                twice[places[once[places]]] = True
-                twice[np.frombuffer(again.as_py(), np.uint32)] = True
-                once[places] = True
-            found = np.flatnonzero(twice) >> (SLICE_BITS - bitmaps.slice_bits(SLICES))
-            if len(found):
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([number], pa.int32()), "bits": [bitmaps.packed_slice(found, SLICES)]})
+                twice[places[once[places] == number + 1] >> coarse] = True
+                twice[np.frombuffer(again.as_py(), np.uint32) >> coarse] = True
+                once[places] = number + 1
+            if twice.any():
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([number], pa.int32()), "bits": [bitmaps.packed(twice)]})
 
     sights = docs.mapInArrow(sight, "slice int, places binary, again binary")
     return bitmaps.gathered(sights.repartition("slice").sortWithinPartitions("slice").mapInArrow(fold, "slice int, bits binary"), SLICES)

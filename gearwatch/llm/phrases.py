@@ -121,9 +121,10 @@ def frequent_filter(texts: DataFrame, least: int):
                     keys, counts, less = summary(*(np.concatenate(column) for column in zip((keys, counts), *waiting)), capacity)
                     lost, waiting, held = lost + less, [], 0
             keys, counts, less = summary(*(np.concatenate(column) for column in zip((keys, counts), *waiting)), capacity)
-            kept = keys[counts + lost + less >= least] >> np.uint32(32 - bitmaps.slice_bits(parts))
-            if len(kept):
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "bits": [bitmaps.packed_slice(kept, parts)]})
+            bits = np.zeros(1 << bitmaps.slice_bits(parts), bool)
+            bits[keys[counts + lost + less >= least] >> np.uint32(32 - bitmaps.slice_bits(parts))] = True
+            if bits.any():
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "bits": [bitmaps.packed(bits)]})
 
     summaries = texts.mapInArrow(count, "part int, single binary, repeated binary, counts binary, mass long")
     shares = summaries.withColumn("mass", F.sum("mass").over(Window.partitionBy("part")))
