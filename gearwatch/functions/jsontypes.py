@@ -8,7 +8,7 @@ and otherwise keeps its exact JSON type, so text ``"61.20"`` and the number
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,15 +18,26 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 
-def parse_payload(payload: Column, schema) -> Column:
-    """Parse JSON text into the fixed struct; null or a set corrupt-record field marks malformed text.
+def with_parsed(messages: DataFrame, schema: T.StructType, out: str, payload: str = "payload") -> DataFrame:
+    """Add ``out``: the JSON text as the fixed struct; null or a set corrupt-record field marks malformed text.
 
-    The parser stops after the first complete value.  Text is therefore read as the only element of an array, so that
-    anything before or after one object makes it malformed."""
-    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(schema), {
+    The parser stops after the first complete value.  The text is therefore read as the first element of an array whose
+    second one holds a checksum of the text.  Only one whole object leaves both in place: text that closes the array
+    early or adds elements loses the checksum from second place.
+
+    The elements come from a generator because Spark copies an ordinary expression into each field and filter that
+    uses it, and would parse each text dozens of times."""
+    text, first = F.col(payload), schema.fieldNames()[0]
+    checksum = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{first}":"'), checksum, F.lit('"}]')), T.ArrayType(schema), {
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true",
         "allowSingleQuotes": "false"})
-    return F.when(payload.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(elements) == 1), F.get(elements, F.lit(0)))
+
+    def only(found: Column) -> Column:
+        second = F.try_variant_get(F.get(found, F.lit(1))[first], "$", "string")
+        return F.when(text.rlike(r"^\s*\{") & (F.size(found) == 2) & (second == checksum), F.get(found, F.lit(0)))
+
+    return messages.select("*", F.explode_outer(F.transform(F.array(elements), only)).alias(out))
 
 
 def is_malformed(parsed: Column) -> Column:

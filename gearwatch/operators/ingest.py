@@ -49,8 +49,7 @@ def filter_topic(messages: DataFrame) -> DataFrame:
 def with_payload_check(messages: DataFrame) -> DataFrame:
     """Parse ``payload`` with the fixed reading schema and add ``reason`` (null when valid)
     and the typed reading columns."""
-    p = J.parse_payload(F.col("payload"), READING_PAYLOAD)
-    parsed = messages.withColumn("_p", p)
+    parsed = J.with_parsed(messages, READING_PAYLOAD, "_p")
     f = {name: F.col("_p")[name] for name in READING_PAYLOAD.fieldNames()}
     missing = (J.is_absent_or_null(f["event_id"]) | J.is_absent_or_null(f["asset_id"])
                | J.is_absent_or_null(f["metric_name"]) | J.is_absent_or_null(f["value"])

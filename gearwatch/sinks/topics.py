@@ -26,8 +26,7 @@ def publish_telemetry(messages: DataFrame) -> DataFrame:
 
     Fields keep their JSON values as sent (absent ones become null); extra
     payload fields are not carried.  Copies of one delivery count once."""
-    parsed = (messages.where(topic_matches(F.col("topic")))
-              .withColumn("_p", J.parse_payload(F.col("payload"), READING_PAYLOAD))
+    parsed = (J.with_parsed(messages.where(topic_matches(F.col("topic"))), READING_PAYLOAD, "_p")
               .where(~J.is_malformed(F.col("_p"))))
     record = F.struct(*[F.col("_p")[f].alias(f) for f in READING_FIELDS])
     key = F.when(~F.is_variant_null(F.col("_p.asset_id")), F.try_variant_get(F.col("_p.asset_id"), "$", "string"))

@@ -12,6 +12,7 @@ from gearwatch.operators import alerts as alert_ops
 from gearwatch.operators import ewma as ewma_ops
 from gearwatch.operators import ingest, points, registry, rules, scoring, windows
 from gearwatch.schemas import ASSETS, ASSET_CHANGES, DEVICE_MESSAGES, SITES
+from gearwatch.sources import tables
 
 READING_DDL = ("seq bigint, event_id string, asset_id string, device_class string, metric_name string, "
                "value double, event_ts bigint, quality_flag int, ingest_ts bigint")
@@ -338,17 +339,23 @@ def test_with_event_time_adds_timestamp(spark):
     assert row.event_time.isoformat().startswith("2026-10-29T00:00")
 
 
-@pytest.mark.parametrize("text", ["{} xyz", "{}{}", "{}}", "{}]", "{'a': 1}", "{},{}", "[{}]", "", "{"])
+@pytest.mark.parametrize("text", ["{} xyz", "{}{}", "{}}", "{}]", "{'a': 1}", "{},{}", "[{}]", "", "{", '{"a":1}] {}',
+                                  '{"a":1}],[{"c":1}', '{"a":1},{"a":2}] x'])
 def test_only_one_complete_object_is_json(spark, text):
     """Corrupted payloads made up for this test."""
     from gearwatch.functions import jsontypes
     from gearwatch.schemas import CORRUPT
     df = spark.createDataFrame([(text,), ('{"a": 1} ',)], "payload string")
-    parsed = jsontypes.parse_payload(F.col("payload"), T.StructType.fromDDL(f"a variant, {CORRUPT} string"))
-    rows = df.select("payload", jsontypes.is_malformed(parsed).alias("bad")).collect()
+    parsed = jsontypes.with_parsed(df, T.StructType.fromDDL(f"a variant, {CORRUPT} string"), "p")
+    rows = parsed.select("payload", jsontypes.is_malformed(F.col("p")).alias("bad")).collect()
     assert [row["bad"] for row in rows] == [True, False]
 
 
+def test_payloads_are_parsed_once(spark, data_dir):
+    cleaned = ingest.clean_readings(tables.device_messages(spark, f"{data_dir}/sf0.001"))
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_dates_are_utc_in_any_session(spark):
     from gearwatch.functions.epoch import utc_date
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
