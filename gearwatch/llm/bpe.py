@@ -36,6 +36,7 @@ class Vocabulary:
 
     def __init__(self, ids: dict[str, int], rank: Callable[[str, str], int | None]):
         self.ids, self.rank = ids, rank
+        self.longest = max(map(len, ids))
         self.automaton = ahocorasick.Automaton()
         for token in ids:
             self.automaton.add_word(token, token)
@@ -95,7 +96,7 @@ class Vocabulary:
         tokens, dead = [""], set()
         at, size = 0, len(piece)
         while at < size:
-            token = next(longest(piece, at))[1]
+            token = next(longest(piece[at:at + self.longest]))[1]
             while not token or not fits[tokens[-1], token] or at + len(token) in dead:
                 if token:
                     token = shorter[token]

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 #: Entries that a worker remembers before it starts anew.
 MEMO_ENTRIES = 300_000
+#: Longer keys rarely return and would fill the memory; their results are computed each time.
+MEMO_LENGTH = 128
 
 
 class Memo(dict):
@@ -14,7 +16,9 @@ class Memo(dict):
         self.function = function
 
     def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self.function(key)
+        value = self.function(key)
+        if len(key) <= MEMO_LENGTH:
+            if len(self) >= MEMO_ENTRIES:
+                self.clear()
+            self[key] = value
         return value

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -49,3 +50,15 @@ def test_round_trip_and_odd_rows(spark):
     counts = bpe.count_tokens(docs, os.path.join(FOLDER, "byte_bpe_50k.json"), 2).collect()
     assert {(row["doc_id"], row["n_tokens"] == 0, row["fits_chars"] > 0) for row in counts} == {(1, False, True), (2, True, False), (3, True, False)}
     assert bpe.encode(docs.limit(0), path).count() == 0
+
+
+def test_long_pieces_take_linear_time():
+    vocabulary = bpe.from_ranks(read("byte_bpe_50k.tiktoken"))
+    draw = random.Random(5)
+    times = []
+    for size in (50_000, 400_000):
+        piece = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+        start = time.process_time()
+        assert "".join(vocabulary.encode(piece)) == piece
+        times.append(time.process_time() - start)
+    assert times[1] < 24 * times[0]
