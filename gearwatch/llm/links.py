@@ -11,10 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gearwatch.llm.tables import discard, stored
 from gearwatch.session import ship_package
 
+#: The lowest bits of a key may say of which kind it is; so many kinds are possible.
+KINDS = 256
+
 
 def combined(ids: pa.Array, keys: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
     """(key, id, rep) rows of one batch, where ``rows`` are positions in ``ids``.
@@ -61,35 +65,52 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def checked(pairs: DataFrame, texts: DataFrame, same: Callable[[str, str], bool]) -> DataFrame:
-    """The (a, b) pairs whose texts are the ``same``; ``texts`` has (id, text)."""
+    """The (a, b) pairs whose texts are the ``same``; ``texts`` has (id, text).  Only texts of the pairs move."""
     ship_package(pairs.sparkSession)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.select(["a", "b"]).filter(pa.array((same(x.as_py(), y.as_py()) for x, y in zip(batch.column(2), batch.column(3))), pa.bool_()))
 
-    both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(keep, pairs.select("a", "b").schema)
+    pairs = stored(pairs)
+    own = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "leftsemi"))
+    both = pairs.join(own.toDF("b", "text_b"), "b").join(own.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
+    found = stored(both.mapInArrow(keep, pairs.select("a", "b").schema))
+    discard(pairs, own)
+    return found
+
+
+def rarest(open_keys: DataFrame, needed: DataFrame) -> DataFrame:
+    """The rows of ``open_keys`` that any two similar ids of different groups still meet in.
+
+    ``needed`` says how many keys of a kind an id shares with each similar one at least: (id, kind, need).  Of the keys
+    that can join groups an id may then leave out its ``need - 1`` most common ones, and with fewer than ``need`` all.
+    Every id orders its keys alike, so the rarest key that two similar ids share is among those that both keep."""
+    per_id = Window.partitionBy("id", "kind")
+    ranked = open_keys.withColumn("kind", F.col("key").bitwiseAND(KINDS - 1))
+    ranked = ranked.select("*", F.row_number().over(per_id.orderBy("groups", "key")).alias("rank"), F.count("*").over(per_id).alias("held"))
+    return ranked.join(needed, ["id", "kind"]).where("rank <= held - need + 1").select(open_keys.columns)
 
 
-def similar_groups(members: DataFrame, texts: DataFrame, same: Callable[[str, str], bool]) -> DataFrame:
+def similar_groups(members: DataFrame, texts: DataFrame, same: Callable[[str, str], bool], needed: DataFrame | None = None,
+                   likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
     """(id, group) for all ids that have a similar partner among those with a shared key.
 
-    ``members`` are checkpointed rows of ``shared_keys``, ``texts`` is (id, text).  ``same`` decides on a pair."""
-    near = members.select("id").union(members.select("rep")).distinct()
-    own = stored(texts.join(near, "id", "leftsemi"))
+    ``members`` are checkpointed rows of ``shared_keys``, ``texts`` is (id, text).  ``same`` decides on a pair.
+    ``likely`` drops (a, b) pairs that a cheaper test rules out, and ``needed`` keys as ``rarest`` says."""
     stars = members.where("id != rep").select(F.col("rep").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(checked(stars, own, same))
+    links = checked(likely(stars), texts, same)
     groups = stored(components(links))
 
     held = members.select("key", "id").union(members.select("key", "rep")).distinct()
     placed = held.join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group"))
     per_group = placed.groupBy("key", "group").count()
-    several = per_group.groupBy("key").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1").select("key", "main")
-    open_keys = stored(placed.join(several, "key"))
+    several = per_group.groupBy("key").agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    open_keys = placed.join(several, "key")
+    open_keys = stored(open_keys if needed is None else rarest(open_keys, needed))
     apart = open_keys.where("group != main").select("key", F.col("id").alias("x"), F.col("group").alias("own"))
-    crossed = apart.join(open_keys, "key").where("own != group").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    more = stored(checked(crossed.join(stars, ["a", "b"], "leftanti"), own, same))
+    crossed = apart.join(open_keys.select("key", "id", "group"), "key").where("own != group").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    more = checked(likely(crossed), texts, same)
     found = groups if more.isEmpty() else components(groups.select(F.col("group").alias("a"), F.col("id").alias("b")).union(more))
-    discard(own, links, open_keys)
+    discard(links, open_keys)
     return found

@@ -123,7 +123,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, id_col: str = "doc_id"
     places = kinds.join(members.select(F.col("id").alias("digest")).distinct(), "digest").select(F.col("digest").alias("id"), "first.*")
     piece = F.expr("cast(substring(cast(text as binary), cast(start + 1 as int), cast(end - start as int)) as string)")
     texts = places.join(own, "doc").select("id", F.struct("doc", "start", "end", piece.alias("text")).alias("text"))
-    groups = links.similar_groups(members, texts, lambda a, b: alike(a, b, percent))
+    groups = links.similar_groups(members, stored(texts), lambda a, b: alike(a, b, percent))
 
     placed = stored(kinds.drop("keys").join(groups.withColumnRenamed("id", "digest"), "digest", "left").withColumn("group", F.coalesce("group", "digest")))
     repeated = placed.groupBy("group").agg(F.min("first").alias("kept"), F.max("last_doc").alias("last_doc")).where("kept.doc < last_doc").select("group", "kept")
