@@ -75,6 +75,20 @@ def test_alert_history_append_is_idempotent(spark, data_dir):
     assert max(pairs.values()) == 1
 
 
+def test_alert_history_keeps_the_first_decision_of_any_day_and_batch(spark):
+    columns = ("event_id string, rule_id string, asset_id string, metric_name string, triggered_value double, "
+               "threshold_value double, severity string, timestamp bigint, paged boolean, seq bigint")
+    path = os.path.join(tempfile.mkdtemp(prefix="gearwatch-history-"), "history")
+    day = 86_400_000
+    deliveries = [("e", 5.0, 0, 9), ("e", 4.0, day, 7), ("e", 3.0, 1, 3), (None, 2.0, 0, 4), (None, 1.0, day, 8)]
+    for batch, (event, value, time, seq) in enumerate(deliveries):
+        row = (event, "r", "a", "rpm", value, 1.0, None, time, True, seq)
+        history.append_alert_history(spark, alert_ops.alert_history_rows(spark.createDataFrame([row], columns)), path, batch_id=batch)
+    rows = history.read_alert_history(spark, path).collect()
+    assert {(r.event_id, r.triggered_value, r.severity) for r in rows} == {("e", 3.0, "CRITICAL"), (None, 2.0, "CRITICAL")}
+    assert len(rows) == 2
+
+
 def test_hourly_rollup_equals_direct_aggregation(spark, data_dir):
     enriched = readings.enrich_as_of(spark, _dir(data_dir)).checkpoint(eager=True)
     rolled = windows.merge_window_stats(windows.window_stats(enriched)).drop("minutes")
