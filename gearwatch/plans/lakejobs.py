@@ -7,17 +7,18 @@ would on the stream-written lake.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, floor_ms, utc_date
+from gearwatch.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, floor_ms
 from gearwatch.operators import ingest, scoring, windows
 from gearwatch.operators import points as point_ops
 from gearwatch.operators.registry import enrich_as_of, registry_versions
 from gearwatch.session import new_work_dir
-from gearwatch.sinks import hot, lake, topics
+from gearwatch.sinks import folding, hot, lake, topics
 from gearwatch.sources import tables
 
 # Range of the scheduled scan and score jobs (2026-10-28T00:00Z to 2026-10-30T00:00Z).
@@ -57,44 +58,47 @@ def write_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(scores)
 
 
+def hourly_lake(spark: SparkSession, tables_dir: str) -> tuple[str, int, int]:
+    """A lake appended to once per hour of ingest time; its path, first and last batch."""
+    lake_path = os.path.join(new_work_dir(spark, "hourly-lake"), "lake")
+    rows = lake.with_event_date(enriched_with_late(spark, tables_dir).drop("late"))
+    lake.write_partitions(rows.withColumn(lake.BATCH_COLUMN, floor_ms(F.col("ingest_ts"), HOUR_MS)), lake_path,
+                          ["event_date", lake.BATCH_COLUMN])
+    bounds = spark.read.parquet(lake_path).agg(F.min(lake.BATCH_COLUMN), F.max(lake.BATCH_COLUMN)).first()
+    return lake_path, *bounds
+
+
 def compact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compaction report of a lake written by many small appends (one per ingest hour)."""
-    lake_path = os.path.join(new_work_dir(spark, "compact"), "lake")
-    rows = enriched_with_late(spark, tables_dir).drop("late")
-    hourly = lake.with_event_date(rows).withColumn(lake.BATCH_COLUMN, floor_ms(F.col("ingest_ts"), HOUR_MS))
-    lake.write_partitions(hourly, lake_path, ["event_date", lake.BATCH_COLUMN])
-    compacted = os.path.join(os.path.dirname(lake_path), "compacted")
-    lake.compact_files(spark, lake_path, compacted)
-    return lake.compact_files(spark, lake_path, compacted)
+    """Rows and files per date of an hourly written lake, before and after its small files are folded."""
+    lake_path, _, last = hourly_lake(spark, tables_dir)
+    before = lake.lake_files(spark, lake_path)
+    lake.compact_files(spark, lake_path, last_batch=last)
+    return folding.fold_report(before, lake.lake_files(spark, lake_path), "event_date")
+
+
+def score_new_rows(spark: SparkSession, lake_path: str, scores_path: str, first_batch: int, last_batch: int) -> None:
+    """One scheduled run: fold the lake's closed dates, then score the dates that these batches added rows to.
+
+    The dates are found by partition alone, and whole dates are replaced in the score table, so a repeated run changes
+    nothing.  Batches are numbered by ingest time in ms; a date is closed when it ended before the first of them."""
+    batches = spark.read.parquet(lake_path).where(F.col(lake.BATCH_COLUMN).between(first_batch, last_batch))
+    days = [row.event_date for row in batches.select("event_date").distinct().collect()]
+    today = dt.datetime.fromtimestamp(first_batch / 1000, dt.timezone.utc).date()
+    lake.compact_files(spark, lake_path, last_batch=last_batch, closed_before=today)
+    if days:
+        rows = lake.read_lake(spark, lake_path).where(F.col("event_date").isin(days))
+        lake.write_scores(scoring.wear_score(rows, keep_all=True), scores_path)
 
 
 def hourly_wear_scoring(spark: SparkSession, tables_dir: str, run_ms: int = DAY_MS) -> DataFrame:
-    """The scheduled scoring job, run over the whole period in order.
-
-    Each run compacts the lake's closed date partitions into the compacted
-    table, then rescores the date partitions that received rows ingested
-    during the run's interval and replaces them in the score table.  A run
-    covering ``run_ms`` of ingest time gives the same final table as the
-    hourly runs it stands for, because each run replaces whole partitions."""
-    work = new_work_dir(spark, "wear")
-    lake_path = os.path.join(work, "lake")
-    rows = enriched_with_late(spark, tables_dir).drop("late")
-    hourly = lake.with_event_date(rows).withColumn(lake.BATCH_COLUMN, floor_ms(F.col("ingest_ts"), HOUR_MS))
-    lake.write_partitions(hourly, lake_path, ["event_date", lake.BATCH_COLUMN])
-    compacted = os.path.join(work, "compacted")
-    scores = os.path.join(work, "scores")
-    bounds = spark.read.parquet(lake_path).agg(F.min("ingest_ts").alias("lo"), F.max("ingest_ts").alias("hi")).first()
-    start = bounds["lo"] - bounds["lo"] % run_ms
-    while start <= bounds["hi"]:
-        stop = start + run_ms
-        lake.compact_files(spark, lake_path, compacted, closed_before=utc_date(F.lit(start)))
-        fresh = lake.read_lake(spark, lake_path).where(
-            (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(stop)))
-        days = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
-        if days:
-            part = lake.read_lake(spark, lake_path).where(F.col("event_date").isin(days))
-            lake.write_scores(scoring.wear_score(part, keep_all=True), scores)
-        start = stop
+    """The score table after the scheduled scoring job has run over the whole period in order.
+
+    A run that covers ``run_ms`` of ingest time gives the same table as the hourly runs that it stands for, because
+    each run replaces whole dates."""
+    lake_path, first, last = hourly_lake(spark, tables_dir)
+    scores = os.path.join(os.path.dirname(lake_path), "scores")
+    for start in range(first - first % run_ms, last + 1, run_ms):
+        score_new_rows(spark, lake_path, scores, start, start + run_ms - 1)
     return spark.read.parquet(scores)
 
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearwatch.session import new_work_dir
-from gearwatch.sinks import hot, lake
+from gearwatch.sinks import folding, hot, lake
 from gearwatch.sinks.history import read_alert_history
 from gearwatch.sources import tables
 from gearwatch.streaming import sources
@@ -68,6 +69,21 @@ def hot_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot.read_points(spark, pipeline.branch("hot_store").out)
 
 
+#: End of the last closed day when hot files are folded (2026-11-03T00:00Z).
+FOLD_AS_OF_MS = 1_793_664_000_000
+
+
+def fold_hot_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and files per day of the stream's hot table, before and after closed days are folded."""
+    pipeline = run_pipeline(spark, tables_dir, ("hot_store",))
+    path = pipeline.branch("hot_store").out
+    before = hot.hot_files(spark, path)
+    hot.fold_hot_days(spark, path, FOLD_AS_OF_MS, last_batch=pipeline.last_batch)
+    points = hot.with_day(hot.read_points(spark, path)).groupBy("day").agg(F.count(F.lit(1)).alias("points"))
+    files = folding.fold_report(before, hot.hot_files(spark, path), "day")
+    return points.join(files, "day").select("day", "points", "files_before", "files_after")
+
+
 def failure_risk_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = run_pipeline(spark, tables_dir, ("failure_risk",))
     branch = pipeline.branch("failure_risk")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch.functions.epoch import utc_date
-from gearwatch.sinks.lake import BATCH_COLUMN as BATCH
-from gearwatch.sinks.lake import write_partitions
+from gearwatch.sinks import folding
+from gearwatch.sinks.folding import BATCH_COLUMN as BATCH
+from gearwatch.sinks.folding import write_partitions
 
 HOT_BATCH_POINTS = 1000
 
@@ -30,15 +31,33 @@ def write_points_batch(points: DataFrame, hot_path: str, batch_id: int,
     write_partitions(rows, hot_path, ["day", BATCH], max_records_per_file=batch_points)
 
 
-def read_points(spark: SparkSession, hot_path: str) -> DataFrame:
-    """The hot table: one point per (measurement, tags, time), the largest seq winning."""
-    raw = spark.read.parquet(hot_path)
+def latest_points(rows: DataFrame) -> DataFrame:
+    """Stored rows without those that a later write of the same measurement, tags and time replaces."""
     # Tag maps are built with a fixed key order, so their JSON text identifies the tag set.
     key = [F.col("measurement"), F.to_json(F.col("tags")).alias("_tags"), F.col("time")]
-    latest = raw.groupBy(*key).agg(F.max_by(F.struct("event_id", "tags", "fields"),
-                                            F.struct("_seq", BATCH)).alias("_p"))
-    return latest.select(F.col("_p.event_id").alias("event_id"), "measurement", F.col("_p.tags").alias("tags"),
-                         F.col("_p.fields").alias("fields"), "time")
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct("event_id", "tags", "fields", "_seq", "day"),
+                                             F.struct("_seq", BATCH)).alias("_p"))
+    return latest.select("_p.event_id", "measurement", "_p.tags", "_p.fields", "time", "_p._seq", "_p.day")
+
+
+def read_points(spark: SparkSession, hot_path: str) -> DataFrame:
+    """The hot table: one point per (measurement, tags, time), the largest seq winning."""
+    return latest_points(folding.read_current(spark, hot_path, "day")).drop("_seq", "day")
+
+
+def fold_hot_days(spark: SparkSession, hot_path: str, as_of_ms: int, last_batch: int | None = None) -> None:
+    """Merge the small files of each day that ended by ``as_of_ms``, so that dashboard queries open few files.
+
+    Replaced points are dropped on the way.  Rows are sorted by asset and time, so that a panel's query skips most row
+    groups.  Points that arrive later for a folded day show at once; the next run folds them in."""
+    today = dt.datetime.fromtimestamp(as_of_ms / 1000, dt.timezone.utc).date()
+    folding.fold_days(spark, hot_path, "day", [F.col("tags")["asset_id"], F.col("time")], last_batch=last_batch,
+                      closed_before=today, merge=latest_points)
+
+
+def hot_files(spark: SparkSession, hot_path: str) -> DataFrame:
+    """Per day: stored rows, data files that readers use, and bytes."""
+    return folding.files_by_day(folding.read_current(spark, hot_path, "day"), "day")
 
 
 def drop_expired_days(spark: SparkSession, hot_path: str, as_of_ms: int, keep_ms: int, own_days: set) -> list:

@@ -1,5 +1,5 @@
 """The cold lake: date-partitioned Parquet of enriched readings, range scans, score
-tables with partition overwrite, and compaction into a separate versioned table.
+tables with partition overwrite, and compaction of small files.
 
 Writes that may be retried (stream micro-batches, scheduled runs) replace the
 partitions they own with dynamic partition overwrite, so a retry never adds
@@ -8,32 +8,20 @@ rows twice.
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch.functions.epoch import utc_date
-from gearwatch.session import read_if_exists
-
-COMPACT_MAX_BYTES = 536_870_912
-BATCH_COLUMN = "ingest_batch"
+from gearwatch.sinks import folding
+from gearwatch.sinks.folding import BATCH_COLUMN, write_partitions
 
 
 def with_event_date(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("event_date", utc_date(F.col("event_ts")))
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str], max_records_per_file: int | None = None,
-                     fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite); others stay."""
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_cols))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.format(fmt).save(path)
-
-
 def append_lake_batch(enriched: DataFrame, lake_path: str, batch_id: int) -> None:
     """Write one micro-batch of enriched readings into the lake.
 
@@ -45,8 +33,7 @@ def append_lake_batch(enriched: DataFrame, lake_path: str, batch_id: int) -> Non
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """The lake table without its bookkeeping column."""
-    df = spark.read.parquet(lake_path)
-    return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+    return folding.read_current(spark, lake_path, "event_date").drop(BATCH_COLUMN)
 
 
 def scan_lake(spark: SparkSession, lake_path: str, start_ms: int, stop_ms: int) -> DataFrame:
@@ -66,59 +53,15 @@ def write_scores(scored: DataFrame, scores_path: str) -> None:
     write_partitions(scored, scores_path, ["event_date"])
 
 
-def _file_stats(df: DataFrame) -> DataFrame:
-    """Per event_date: rows, data files and bytes, from the hidden ``_metadata`` column."""
-    files = df.select("event_date", F.col("_metadata.file_path").alias("path"),
-                      F.col("_metadata.file_size").alias("size"))
-    per_file = files.groupBy("event_date", "path").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))
-    return per_file.groupBy("event_date").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"),
-                                              F.sum("size").alias("bytes"))
-
-
-def compact_files(spark: SparkSession, source_path: str, compacted_path: str,
-                  max_bytes: int = COMPACT_MAX_BYTES, closed_before=None) -> DataFrame:
-    """Rewrite the lake's small files into files of at most ``max_bytes`` without changing any row.
-
-    Date partitions (those before ``closed_before`` when given) that the
-    compacted table does not hold yet are rewritten into it; each lands by
-    dynamic partition overwrite, whose commit renames the finished partition
-    folder into place, so readers see a partition either absent or complete.
-    Partitions already compacted are left alone, so a second run changes
-    nothing.  Sizes come from the hidden ``_metadata`` column: a partition
-    gets ``ceil(1.1 * bytes / max_bytes)`` files (never more than it had),
-    filled evenly by a hash of the event id.  Rows are sorted by asset and
-    time inside files.  Returns one report row per date partition."""
-    source = read_lake(spark, source_path)
-    if closed_before is not None:
-        source = source.where(F.col("event_date") < F.lit(closed_before))
-    before = _file_stats(source).collect()
-    done = set()
-    existing = read_if_exists(spark, compacted_path)
-    if existing is not None:
-        done = {r["event_date"] for r in existing.select("event_date").distinct().collect()}
-    todo = [r for r in before if r["event_date"] not in done]
-    if todo:
-        # Rewritten files drop the per-file overhead of the small ones, so the byte total is an upper
-        # bound; never more files than before, and rows spread evenly by a hash of the event id.
-        plan = {r["event_date"]: max(1, min(r["files"], math.ceil(1.1 * r["bytes"] / max_bytes))) for r in todo}
-        cap = max(math.ceil(1.5 * r["rows"] / plan[r["event_date"]]) for r in todo)
-        offsets, acc = {}, 0
-        for day in sorted(plan):
-            offsets[day] = acc
-            acc += plan[day]
-        mapping = spark.createDataFrame([(d, offsets[d], plan[d]) for d in plan],
-                                        "event_date date, _offset int, _files int")
-        cols = list(source.columns)
-        bucketed = (source.join(F.broadcast(mapping), "event_date")
-                    .withColumn("_file", F.col("_offset") + F.pmod(F.xxhash64("event_id"), F.col("_files")).cast("int")))
-        rewritten = (bucketed.repartitionByRange(acc, "_file")
-                     .sortWithinPartitions("_file", "asset_id", "event_ts", "seq").select(*cols))
-        write_partitions(rewritten, compacted_path, ["event_date"], max_records_per_file=cap)
-    report = spark.createDataFrame([(r["event_date"], r["rows"], r["files"]) for r in before],
-                                   "event_date date, rows bigint, files_before bigint")
-    compacted = read_if_exists(spark, compacted_path)
-    if compacted is None:
-        return report.withColumn("files_after", F.col("files_before"))
-    after = _file_stats(compacted).select("event_date", F.col("files").alias("files_after"))
-    return report.join(after, "event_date", "left").select(
-        "event_date", "rows", "files_before", F.coalesce("files_after", "files_before").alias("files_after"))
+def compact_files(spark: SparkSession, lake_path: str, last_batch: int | None = None, closed_before: dt.date | None = None,
+                  max_bytes: int = folding.MAX_FILE_BYTES) -> None:
+    """Fold the small files of each date into files of at most ``max_bytes``, without changing any row.
+
+    All readers of the lake switch to the new files at once; rows that arrive later are folded in by the next run."""
+    folding.fold_days(spark, lake_path, "event_date", [F.col("asset_id"), F.col("event_ts"), F.col("seq")],
+                      last_batch=last_batch, closed_before=closed_before, max_bytes=max_bytes)
+
+
+def lake_files(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Per date: rows, data files that readers use, and bytes."""
+    return folding.files_by_day(folding.read_current(spark, lake_path, "event_date"), "event_date")

@@ -41,23 +41,6 @@ def test_published_telemetry_carries_seven_fields(spark, data_dir):
         assert set(json.loads(r.value.replace("NaN", "null").replace("Infinity", "null"))) == fields
 
 
-def test_compaction_keeps_rows_and_is_idempotent(spark, data_dir):
-    work = tempfile.mkdtemp(prefix="gearwatch-compact-")
-    lake_path = os.path.join(work, "lake")
-    rows = lakejobs.enriched_with_late(spark, _dir(data_dir)).drop("late")
-    small = lake.with_event_date(rows).withColumn(lake.BATCH_COLUMN, F.col("seq") % 7)
-    lake.write_partitions(small, lake_path, ["event_date", lake.BATCH_COLUMN])
-    compacted = os.path.join(work, "compacted")
-    first = {r.event_date: r for r in lake.compact_files(spark, lake_path, compacted, max_bytes=20_000).collect()}
-    second = {r.event_date: r for r in lake.compact_files(spark, lake_path, compacted, max_bytes=20_000).collect()}
-    assert first == second and all(r.files_after <= r.files_before for r in first.values())
-    before = spark_rows(lake.read_lake(spark, lake_path))
-    after = spark_rows(spark.read.parquet(compacted).select(*lake.read_lake(spark, lake_path).columns))
-    assert before == after
-    sizes = spark.read.parquet(compacted).select("_metadata.file_size").distinct().collect()
-    assert max(r.file_size for r in sizes) <= 20_000 * 1.5
-
-
 def test_score_rewrites_add_nothing(spark, data_dir):
     df = lakejobs.write_scores(spark, _dir(data_dir))
     assert df.count() == df.select("event_id").distinct().count() > 0
