@@ -85,13 +85,13 @@ def parse_rejects(messages: DataFrame, distinct_seq: bool = True) -> DataFrame:
     return rejected.dropDuplicates(["seq"]) if distinct_seq else rejected
 
 
-def drop_redeliveries(readings: DataFrame, key: str = "event_id", order: str = "seq") -> DataFrame:
-    """Keep the first arrival (smallest ``seq``) of each event id.
+def drop_redeliveries(readings: DataFrame, key: str = "event_id", order: str | Column = "seq") -> DataFrame:
+    """Keep the first arrival (smallest ``order``) of each event id.
 
     A grouped ``min_by`` aggregates partially before the shuffle, so a burst of
     copies of one id never reaches a single task whole."""
     others = [c for c in readings.columns if c != key]
-    best = F.min_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_first")
+    best = F.min_by(F.struct(*[F.col(c) for c in others]), order).alias("_first")
     return readings.groupBy(key).agg(best).select(key, *[F.col("_first")[c].alias(c) for c in others]) \
         .select(*readings.columns)
 

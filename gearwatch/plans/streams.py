@@ -21,10 +21,12 @@ from gearwatch.streaming.pipeline import TelemetryPipeline, read_batches
 from gearwatch.streaming.registry_sync import RegistrySync
 
 
-def run_pipeline(spark: SparkSession, tables_dir: str, branches: tuple = ()) -> TelemetryPipeline:
+def run_pipeline(spark: SparkSession, tables_dir: str, branches: tuple = (), messages: DataFrame | None = None) -> TelemetryPipeline:
+    """The pipeline after it has read all messages, by default those of the folder's device log."""
     work = new_work_dir(spark, "pipeline")
     pipeline = TelemetryPipeline(os.path.join(work, "out"), tables_dir, branches)
-    messages = sources.read_stream(spark, tables_dir, "device_messages")
+    if messages is None:
+        messages = sources.read_stream(spark, tables_dir, "device_messages")
     pipeline.run(messages, os.path.join(work, "checkpoint")).awaitTermination()
     pipeline.flush(spark)
     return pipeline
@@ -35,6 +37,12 @@ def telemetry_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_lake(spark, run_pipeline(spark, tables_dir).lake)
 
 
+def ingest_log(records: DataFrame, tables_dir: str) -> DataFrame:
+    """The lake after a stream of raw log records, which are keyed by asset and carry no device topic."""
+    spark = records.sparkSession
+    return lake.read_lake(spark, run_pipeline(spark, tables_dir, messages=sources.log_messages(records)).lake)
+
+
 def append_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched readings appended to the date-partitioned lake by the stream, read back."""
     return telemetry_ingest_stream(spark, tables_dir).drop("late")

@@ -330,9 +330,12 @@ class TelemetryPipeline:
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The smallest ``seq`` of each event in this micro-batch, without events that earlier ones held.
 
+        Log partitions number their records on their own, so records of a log compare by time first.
+
         The result doesn't depend on how the input is split into files, and no event is ever too old: the table of
         seen events keeps all of them, one partition for each micro-batch."""
-        rows = ingest.drop_redeliveries(batch, key="_key")
+        log_time = F.when(F.col("topic").isNull(), F.col("ingest_ts"))
+        rows = ingest.drop_redeliveries(batch, key="_key", order=F.struct(log_time, "seq"))
         seen = read_if_exists(batch.sparkSession, self.seen, f"_key string, {BATCH} bigint")
         if seen is not None:
             rows = rows.join(seen.where(F.col(BATCH) < batch_id), "_key", "leftanti")

@@ -18,6 +18,9 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
             .parquet(pattern))
 
 
+#: Columns of a log's records that ``log_messages`` reads, as a log connector names them.
+LOG_RECORDS = "key string, value string, partition int, offset bigint, timestamp timestamp"
+
 #: Partitions that a log may have; a record's ``seq`` is its offset times this, plus its partition.
 MOST_PARTITIONS = 65_536
 
