@@ -8,7 +8,7 @@ from gearwatch.operators import alerts as alert_ops
 from gearwatch.operators import ewma as ewma_ops
 from gearwatch.operators import fleet, rules, scoring, windows
 from gearwatch.plans import lakejobs, readings, streams
-from gearwatch.plans.analytics import detector_alert_decisions
+from gearwatch.plans.analytics import detector_alert_decisions, hourly_rollup
 from gearwatch.sinks import hot, lake
 from gearwatch.sources import tables
 from gearwatch.streaming.pipeline import read_batches
@@ -63,3 +63,14 @@ def stream_batch_repair_report(spark: SparkSession, tables_dir: str) -> DataFram
     live = read_batches(spark, branch.out, branch.schema)
     repaired = lakejobs.repair_windows(lake.read_lake(spark, pipeline.lake)).drop("late_count")
     return fleet.late_data_cost(live, lakejobs.merge_stats(live, repaired))
+
+
+def org_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each customer organization used per local day, for billing."""
+    return fleet.org_usage_daily(readings.enrich_as_of(spark, tables_dir), tables.device_messages(spark, tables_dir),
+                                 tables.sites(spark, tables_dir), tables.organizations(spark, tables_dir))
+
+
+def limit_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When machines reach their vibration and temperature limits, to plan maintenance before they do."""
+    return fleet.limit_forecast(hourly_rollup(spark, tables_dir), readings.apply_registry_changes(spark, tables_dir))

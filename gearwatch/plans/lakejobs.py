@@ -145,12 +145,3 @@ def merge_stats(stats: DataFrame, repaired: DataFrame) -> DataFrame:
     """Upsert by (asset_id, metric_name, window_start): repaired rows replace stream rows."""
     keys = ["asset_id", "metric_name", "window_start"]
     return stats.join(repaired.select(*keys), keys, "left_anti").unionByName(repaired.select(*stats.columns))
-
-
-def write_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hot points written to the hot store, at most 1,000 per file, and read back."""
-    from gearwatch.plans.readings import enrich_as_of as enriched
-
-    hot_path = os.path.join(new_work_dir(spark, "points"), "hot")
-    hot.write_points_batch(point_ops.to_points(enriched(spark, tables_dir), keep_seq=True), hot_path, 0)
-    return hot.read_points(spark, hot_path)

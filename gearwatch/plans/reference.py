@@ -535,6 +535,38 @@ SELECT asset_id, rule_id, min("timestamp") AS storm_start, max("timestamp") AS s
        count(*) FILTER (WHERE paged) AS paged
 FROM storms GROUP BY asset_id, rule_id, storm"""
 
+ORG_USAGE_DAILY_SQL = "WITH " + _ENRICHED + """,
+sizes AS (SELECT seq, max(strlen(payload)) AS bytes FROM device_messages GROUP BY seq),
+zones AS (SELECT s.id, s.org_id, coalesce(z.name, 'UTC') AS zone
+          FROM sites s LEFT JOIN (SELECT DISTINCT name FROM pg_timezone_names()) z ON z.name = s.timezone)
+SELECT z.org_id, CAST(timezone(coalesce(z.zone, 'UTC'), to_timestamp(e.ingest_ts / 1000)) AS DATE) AS day,
+       any_value(o.name) AS org_name, count(DISTINCT e.asset_id) AS assets, count(*) AS readings,
+       CAST(sum(b.bytes) AS BIGINT) AS bytes
+FROM enriched e JOIN sizes b ON b.seq = e.seq LEFT JOIN zones z ON z.id = e.site_id
+LEFT JOIN organizations o ON o.id = z.org_id GROUP BY 1, 2"""
+
+LIMIT_FORECAST_SQL = "WITH hourly AS (" + HOURLY_ROLLUP_SQL + "),\nregistry AS (" + APPLY_REGISTRY_CHANGES_SQL + """),
+timed AS (
+  SELECT *, max(window_start) OVER (PARTITION BY asset_id, metric_name) AS last_hour
+  FROM hourly WHERE metric_name IN ('vibration', 'temperature')),
+sums AS (
+  SELECT asset_id, metric_name, last_hour, count(*) AS n, avg(mean) AS y, avg((window_start - last_hour) / 3600000) AS x
+  FROM timed WHERE window_start > last_hour - 172800000 GROUP BY ALL),
+slopes AS (
+  SELECT s.*, sum(((t.window_start - t.last_hour) / 3600000 - x) * (t.mean - y))
+              / nullif(sum(pow((t.window_start - t.last_hour) / 3600000 - x, 2)), 0) AS slope
+  FROM sums s JOIN timed t ON t.asset_id = s.asset_id AND t.metric_name = s.metric_name
+                              AND t.window_start > s.last_hour - 172800000 GROUP BY ALL),
+levels AS (
+  SELECT s.*, coalesce(y - slope * x, y) AS level,
+         CASE metric_name WHEN 'vibration' THEN coalesce(vibration_threshold, 4.5)
+                          ELSE coalesce(temp_threshold, 85.0) END AS limit_value
+  FROM slopes s JOIN registry r ON r.id = s.asset_id)
+SELECT asset_id, metric_name, last_hour, n AS hours, level, slope, limit_value,
+       CASE WHEN level >= limit_value THEN 0.0
+            WHEN slope > 0 AND (limit_value - level) / slope <= 720 THEN (limit_value - level) / slope END AS hours_to_limit
+FROM levels"""
+
 QUERIES = {
     "filter_topic": FILTER_TOPIC_SQL,
     "parse_telemetry": PARSE_TELEMETRY_SQL,
@@ -594,4 +626,6 @@ QUERIES = {
     "query_series": QUERY_SERIES_SQL,
     "sequence_alert_stream": SEQUENCE_ALERT_STREAM_SQL,
     "alert_storms": ALERT_STORMS_SQL,
+    "org_usage_daily": ORG_USAGE_DAILY_SQL,
+    "limit_forecast": LIMIT_FORECAST_SQL,
 }

@@ -124,3 +124,33 @@ def test_pipeline_accepts_records_without_a_topic(spark, data_dir):
     pipeline = TelemetryPipeline(new_work_dir(spark, "log"), folder)
     found = pipeline.checked(messages.withColumn("topic", F.lit(None).cast("string"))).where("reason is null")
     assert found.select("event_id").distinct().count() == readings.clean_readings(spark, folder).count() > 0
+
+
+def test_usage_counts_by_the_sites_own_day(spark):
+    """22:30 UTC is the next day in Paris in summer; an unknown zone and a missing site count in UTC."""
+    late = int(dt.datetime(2026, 7, 1, 22, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    enriched = spark.createDataFrame([(1, "a", 1, late), (2, "a", 1, late), (3, "b", 2, late), (4, "c", None, late)],
+                                     "seq long, asset_id string, site_id int, ingest_ts long")
+    messages = spark.createDataFrame([(1, "é"), (1, "é"), (2, "x"), (3, "abc"), (4, ""), (5, "rejected")], "seq long, payload string")
+    sites = spark.createDataFrame([(1, 7, "Europe/Paris"), (2, 8, "europe/paris")], "id int, org_id int, timezone string")
+    organizations = spark.createDataFrame([(7, "Seven ")], "id int, name string")
+    found = fleet.org_usage_daily(enriched, messages, sites, organizations)
+    first, second = dt.date(2026, 7, 1), dt.date(2026, 7, 2)
+    assert {tuple(row) for row in found.collect()} == {
+        (7, second, "Seven ", 1, 2, 3), (8, first, None, 1, 1, 3), (None, first, None, 1, 1, 0)}
+
+
+def test_forecast_follows_the_last_two_days(spark):
+    """A rising, a breached, a flat and a single-hour series; hours older than 48 don't count."""
+    hours = [("rising", 100 + n, 1.0 + n / 10) for n in range(11)] + [("rising", 1, 90.0)]
+    hours += [("hot", 5, 6.0), ("hot", 6, 5.0), ("flat", 5, 1.0), ("flat", 6, 1.0), ("single", 5, 2.0), ("unregistered", 5, 2.0)]
+    hourly = spark.createDataFrame([(asset, "vibration", hour * HOUR_MS, mean) for asset, hour, mean in hours],
+                                   "asset_id string, metric_name string, window_start long, mean double")
+    registry = spark.createDataFrame([("rising", 3.0, None), ("hot", None, None), ("flat", 3.0, 1.0), ("single", None, None)],
+                                     "id string, vibration_threshold double, temp_threshold double")
+    found = {row.asset_id: row for row in fleet.limit_forecast(hourly, registry).collect()}
+    assert set(found) == {"rising", "hot", "flat", "single"}
+    assert (found["rising"].hours, round(found["rising"].level, 9), round(found["rising"].hours_to_limit, 6)) == (11, 2.0, 10.0)
+    assert (found["hot"].limit_value, found["hot"].hours_to_limit) == (4.5, 0.0)
+    assert found["flat"].hours_to_limit is None and found["flat"].slope == 0
+    assert (found["single"].level, found["single"].slope, found["single"].hours_to_limit) == (2.0, None, None)

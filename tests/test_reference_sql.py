@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gearwatch.plans import analytics, lakejobs, readings, reference
+from gearwatch.plans import analytics, fleet, lakejobs, readings, reference
 from tests.support import diff, duck, duck_rows, same_rows, spark_rows
 
 BATCH_QUERIES = [
@@ -16,12 +16,12 @@ BATCH_QUERIES = [
     "exclude_planned_outages", "suppress_alert_storms", "suppressed_counts", "alert_storm_report", "ewma",
     "ewma_final_state", "ewma_alerts", "ewma_alerts_prior", "wear_score", "scan_lake", "write_scores",
     "late_window_repair", "failure_risk_batch", "detector_alerts", "detector_alert_decisions", "to_points",
-    "apply_retention", "query_series", "alert_storms",
+    "apply_retention", "query_series", "alert_storms", "org_usage_daily", "limit_forecast",
 ]
 
 
 def _job(name):
-    for module in (readings, analytics, lakejobs):
+    for module in (readings, analytics, lakejobs, fleet):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
