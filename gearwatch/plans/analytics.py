@@ -144,7 +144,9 @@ def remaining_life_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remaining_life(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = asset_features(spark, tables_dir)
+    """Hours of life left per asset and hour.  Labels, training and prediction all read the features, so these are
+    computed from the device log once."""
+    features = asset_features(spark, tables_dir).checkpoint(eager=True)
     labels = scoring.remaining_life_labels(features, tables.asset_failures(spark, tables_dir))
     model_path = os.path.join(new_work_dir(spark, "remaining-life"), "model")
     return scoring.remaining_life(features, labels, REMAINING_LIFE_CUTOFF_MS, model_path=model_path)

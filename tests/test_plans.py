@@ -5,6 +5,7 @@ import io
 import os
 import tempfile
 
+from gearwatch.operators import scoring
 from gearwatch.plans import analytics, lakejobs, readings
 from gearwatch.sinks import lake
 
@@ -32,3 +33,10 @@ def test_scan_lake_prunes_date_partitions(spark, data_dir):
 def test_window_stats_has_partial_aggregation_and_no_python(spark, data_dir):
     text = plan_text(analytics.window_stats(spark, os.path.join(data_dir, "sf0.001")))
     assert text.count("HashAggregate") >= 2 and "Python" not in text
+
+
+def test_remaining_life_reads_the_device_log_once(spark, data_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(scoring, "remaining_life", lambda features, labels, *_, **__: given.extend([features, labels]))
+    analytics.remaining_life(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(given) == 2 and not any("device_messages" in plan_text(table) for table in given)
