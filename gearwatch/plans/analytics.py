@@ -75,7 +75,8 @@ def detector_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detector_alert_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    remaining = alert_ops.exclude_planned_outages(detector_alerts(spark, tables_dir),
+    """What would be paged.  Storm suppression reads the alerts several times, so the detectors' scan is stored first."""
+    remaining = alert_ops.exclude_planned_outages(detector_alerts(spark, tables_dir).checkpoint(eager=True),
                                                   tables.planned_outages(spark, tables_dir))
     return alert_ops.suppress_alert_storms(remaining)
 

@@ -5,7 +5,7 @@ import io
 import os
 import tempfile
 
-from gearwatch.operators import scoring
+from gearwatch.operators import alerts, scoring
 from gearwatch.plans import analytics, lakejobs, readings
 from gearwatch.sinks import lake
 
@@ -40,3 +40,10 @@ def test_remaining_life_reads_the_device_log_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(scoring, "remaining_life", lambda features, labels, *_, **__: given.extend([features, labels]))
     analytics.remaining_life(spark, os.path.join(data_dir, "sf0.001"))
     assert len(given) == 2 and not any("device_messages" in plan_text(table) for table in given)
+
+
+def test_storm_suppression_reads_stored_alerts(spark, data_dir, monkeypatch):
+    given = []
+    monkeypatch.setattr(alerts, "suppress_alert_storms", given.append)
+    analytics.detector_alert_decisions(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(given) == 1 and "MapInPandas" not in plan_text(given[0])
