@@ -59,11 +59,13 @@ def write_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_lake(spark: SparkSession, tables_dir: str) -> tuple[str, int, int]:
-    """A lake appended to once per hour of ingest time; its path, first and last batch."""
+    """A lake appended to once per hour of ingest time; its path, first and last batch.
+
+    Rows are dealt out by hour first.  Otherwise each task would write a file for each hour."""
     lake_path = os.path.join(new_work_dir(spark, "hourly-lake"), "lake")
     rows = lake.with_event_date(enriched_with_late(spark, tables_dir).drop("late"))
-    lake.write_partitions(rows.withColumn(lake.BATCH_COLUMN, floor_ms(F.col("ingest_ts"), HOUR_MS)), lake_path,
-                          ["event_date", lake.BATCH_COLUMN])
+    rows = rows.withColumn(lake.BATCH_COLUMN, floor_ms(F.col("ingest_ts"), HOUR_MS)).hint("rebalance", lake.BATCH_COLUMN)
+    lake.write_partitions(rows, lake_path, ["event_date", lake.BATCH_COLUMN])
     bounds = spark.read.parquet(lake_path).agg(F.min(lake.BATCH_COLUMN), F.max(lake.BATCH_COLUMN)).first()
     return lake_path, *bounds
 

@@ -47,3 +47,15 @@ def test_storm_suppression_reads_stored_alerts(spark, data_dir, monkeypatch):
     monkeypatch.setattr(alerts, "suppress_alert_storms", given.append)
     analytics.detector_alert_decisions(spark, os.path.join(data_dir, "sf0.001"))
     assert len(given) == 1 and "MapInPandas" not in plan_text(given[0])
+
+
+def test_hourly_lake_has_one_file_per_date_and_hour(spark, data_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as with much data, several tasks write
+    try:
+        path, _, _ = lakejobs.hourly_lake(spark, os.path.join(data_dir, "sf0.001"))
+    finally:
+        spark.conf.set(setting, before)
+    table = spark.read.parquet(path)
+    assert table.select("_metadata.file_path").distinct().count() == table.select("event_date", "ingest_batch").distinct().count()
