@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gearwatch.functions.epoch import DAY_MS
@@ -71,6 +73,16 @@ def test_large_days_get_several_files(spark):
     assert 1 < len(sizes) < 24 and max(row.file_size for row in sizes) <= 30_000
 
 
+def test_hot_points_are_written_in_bounded_groups_of_one_file(spark):
+    path = os.path.join(new_work_dir(spark, "groups"), "hot")
+    points = spark.range(2500).coalesce(1).selectExpr("string(id) as event_id", "'m' as measurement", "map('asset_id', 'a') as tags",
+                                                      "named_struct('value', 1.0D) as fields", "id as time", "id as _seq")
+    hot.write_points_batch(points, path, 0)
+    files = [pq.ParquetFile(file) for file in Path(path).rglob("*.parquet")]
+    assert [[file.metadata.row_group(n).num_rows for n in range(file.num_row_groups)] for file in files] == [[1000, 1000, 500]]
+    assert hot.read_points(spark, path).count() == 2500
+
+
 def test_later_points_win_before_and_after_a_fold(spark):
     path = os.path.join(new_work_dir(spark, "fold"), "hot")
     schema = "event_id string, measurement string, tags map<string,string>, fields struct<value:double>, time long, _seq long"
