@@ -7,7 +7,10 @@ import tempfile
 
 from gearwatch.operators import alerts, scoring
 from gearwatch.plans import analytics, lakejobs, readings
+from gearwatch.session import new_work_dir
 from gearwatch.sinks import lake
+from gearwatch.sources import tables
+from gearwatch.streaming.pipeline import TelemetryPipeline
 
 
 def plan_text(df) -> str:
@@ -59,3 +62,13 @@ def test_hourly_lake_has_one_file_per_date_and_hour(spark, data_dir):
         spark.conf.set(setting, before)
     table = spark.read.parquet(path)
     assert table.select("_metadata.file_path").distinct().count() == table.select("event_date", "ingest_batch").distinct().count()
+
+
+def test_stream_branches_read_only_the_columns_that_they_need(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    pipeline = TelemetryPipeline(new_work_dir(spark, "plan"), folder, ("hot_store",))
+    given = []
+    pipeline.branches[0].process = lambda enriched, marks, batch_id: given.append(enriched)
+    pipeline.process(pipeline.checked(tables.device_messages(spark, folder)), 0)
+    text = plan_text(given[0].select("asset_id"))
+    assert "Scan parquet" in text and "ReadSchema: struct<asset_id:string>" in text and given[0].count() > 0
