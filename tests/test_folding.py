@@ -73,6 +73,18 @@ def test_large_days_get_several_files(spark):
     assert 1 < len(sizes) < 24 and max(row.file_size for row in sizes) <= 30_000
 
 
+def test_files_hold_no_more_rows_than_a_task_can_sort(spark):
+    path = os.path.join(new_work_dir(spark, "fold"), "lake")
+    for batch in range(12):
+        add(spark, path, batch, [(f"a{n}", batch * 1000 + n) for n in range(500)])
+    rows = spark_rows(lake.read_lake(spark, path))
+    for _ in range(2):
+        lake.compact_files(spark, path, last_batch=11, max_rows=1000)
+        per_file = folding.read_current(spark, path, "event_date").groupBy("_metadata.file_path").count().collect()
+        assert spark_rows(lake.read_lake(spark, path)) == rows
+        assert len(per_file) == 6 and max(row["count"] for row in per_file) <= 1500
+
+
 def test_hot_points_are_written_in_bounded_groups_of_one_file(spark):
     path = os.path.join(new_work_dir(spark, "groups"), "hot")
     points = spark.range(2500).coalesce(1).selectExpr("string(id) as event_id", "'m' as measurement", "map('asset_id', 'a') as tags",
