@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from gearwatch.llm import jaccard, links, passages, suffixes
+from gearwatch.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, id string, size int"
 
@@ -52,6 +53,24 @@ def test_similar_documents_equal_brute_force(spark):
     assert {(row["doc_id"], row["n_shingles"], row["component_id"]) for row in found} == {(i, len(sets[i]), expected[i]) for i in sets}
 
 
+def test_a_common_line_does_not_pair_all_its_documents(spark, monkeypatch):
+    """Made-up documents that share a line of 30 words and nothing else."""
+    draw = random.Random(4)
+    line, compared, finer = prose(draw, 30), [], jaccard.may_be_similar
+    monkeypatch.setattr(jaccard, "may_be_similar", lambda pairs, *rest: compared.append(pairs.count()) or finer(pairs, *rest))
+    docs = spark.createDataFrame([(i, f"{prose(draw, 60)} {line}", "x", 1) for i in range(200)], SCHEMA)
+    assert all(row["component_id"] == row["doc_id"] for row in jaccard.similar_documents(docs).collect())
+    assert sum(compared) < 200
+
+
+def test_paragraph_sketches_are_those_of_their_sets():
+    draw = random.Random(6)
+    for text in (prose(draw, 3), prose(draw, 200), "ab cd " * 40 + prose(draw, 80)):
+        for _, _, start, end, size, sketch in zip(*passages.paragraphs(text)):
+            own = shingle_set(text[start:end], passages.SHINGLE)
+            assert (size, sketch) == (len(own), links.parity(own, 1)[0])
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {row["group"] for row in links.components(chain).collect()} == {0}
