@@ -1,10 +1,11 @@
 """Near copies, repeated passages and repeated strings against brute force."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
-from gearwatch.llm import jaccard, links, passages, suffixes
+from gearwatch.llm import jaccard, links, passages, suffixes, tables
 from gearwatch.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, id string, size int"
@@ -71,6 +72,48 @@ def test_paragraph_sketches_are_those_of_their_sets():
             assert (size, sketch) == (len(own), links.parity(own, 1)[0])
 
 
+def test_items_of_different_groups_are_paired_once(spark):
+    """Made-up items that share many keys, more than they carry along; all are near each other."""
+    draw = random.Random(7)
+    held = {i: set(draw.sample(range(60), draw.choice((2, 10, 40)))) for i in range(40)}
+    rows = [(key, i, i % 4, 0, 4) for i, keys in held.items() for key in keys]
+    open_keys = spark.createDataFrame(rows, "key long, id long, group long, main long, groups long")
+    sketches = spark.createDataFrame([(i, 100, 0) for i in held], "id long, size long, parity0 long")
+    found = [(row["a"], row["b"]) for row in links.crossed_pairs(open_keys, sketches, links.may_be_similar(1, 85), 1).collect()]
+    assert set(found) == {(a, b) for a in held for b in held if a < b and a % 4 != b % 4 and held[a] & held[b]}
+    assert len(found) < 1.2 * len(set(found))
+    kept = {(row["key"], row["id"]) for row in links.distinct_keys(open_keys.union(open_keys.selectExpr("key + 100", "id", "group", "main", "groups"))).collect()}
+    assert kept <= {(row[0], row[1]) for row in rows}
+
+
+def test_exact_copies_are_compared_as_one(spark, monkeypatch):
+    """Made-up texts with 30 copies each, and a version of each that is not similar enough."""
+    draw = random.Random(8)
+    compared, check = [], links.checked
+    monkeypatch.setattr(links, "checked", lambda pairs, *rest: compared.append(pairs.count()) or check(pairs, *rest))
+    texts = []
+    for _ in range(4):
+        words = prose(draw, 200).split()
+        texts += [" ".join(words)] * 30 + [" ".join([*words[:170], *prose(draw, 30).split()])] * 30
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], SCHEMA)
+    found = {row["doc_id"]: row["component_id"] for row in jaccard.similar_documents(docs.repartition(5)).collect()}
+    assert found == {i: texts.index(text) for i, text in enumerate(texts)}
+    assert sum(compared) < 30
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if name.endswith(".data")}
+
+    before = files()
+    tables.stored(spark.range(1000).repartition(3))
+    stop = time.monotonic() + 20
+    while (left := files() - before) and time.monotonic() < stop:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {row["group"] for row in links.components(chain).collect()} == {0}
